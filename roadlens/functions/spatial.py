@@ -15,13 +15,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The canonical point layout, which is certainly valid JSON, is read with
+# cheap string functions; anything else goes through the full JSON parser.
+_POINT_PREFIX = '{"type":"Point","coordinates":['
+_POINT_SUFFIX = "]}"
+_NUM = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_TWO_NUMBERS = "^" + _NUM + "," + _NUM + "$"
+
+
+def geojson_coordinates(text: Column | str) -> Column:
+    """The ``coordinates`` array of a GeoJSON text as array<double>, or NULL."""
+    c = _col(text)
+    start = len(_POINT_PREFIX) + 1
+    inner = F.substring(c, F.lit(start), F.length(c) - F.lit(len(_POINT_PREFIX) + len(_POINT_SUFFIX)))
+    canonical = c.startswith(_POINT_PREFIX) & c.endswith(_POINT_SUFFIX) & inner.rlike(_TWO_NUMBERS)
+    fast = F.transform(F.split(inner, ","), lambda x: x.try_cast("double"))
+    slow = F.from_json(c, _POINT_SCHEMA, _JSON_OPTIONS).getField("coordinates")
+    return F.when(canonical, fast).otherwise(slow)
+
+
 def geojson_lon_lat(text: Column | str) -> tuple[Column, Column]:
     """(lon, lat) of a GeoJSON text whose ``coordinates`` hold exactly two numbers.
 
     The ``type`` member is ignored.  NULL, malformed text, WKT, nested arrays or
     any other length give NULL for both.
     """
-    coords = F.from_json(_col(text), _POINT_SCHEMA, _JSON_OPTIONS).getField("coordinates")
+    coords = geojson_coordinates(text)
     ok = F.size(coords) == 2
     return (
         F.when(ok, F.element_at(coords, 1)),

@@ -16,7 +16,7 @@ MICROS_PER_HOUR = 3_600_000_000
 _DAY = r"^\d{4}([-/])\d{2}\1\d{2}$"
 
 # The last clock in a text: HH:mm or HH:mm:ss, at the very end.
-_LAST_CLOCK = r"(\d{2}):(\d{2})(?::(\d{2}))?$"
+_LAST_CLOCK_HHMM = r"(\d{2}:\d{2})(?::\d{2})?$"
 
 # A day, optionally followed by space or T and a clock with optional seconds,
 # fraction and zone (Z, +hh:mm, -hh:mm, +hhmm).
@@ -44,16 +44,27 @@ def parse_day(text: Column | str) -> Column:
     return F.when(head.rlike(_DAY), F.translate(head, "/", "-").try_cast("date"))
 
 
+def last_clock(text: Column | str) -> Column:
+    """The last ``HH:mm`` (seconds dropped) at the end of ``text``, or ''."""
+    return F.regexp_extract(_col(text), _LAST_CLOCK_HHMM, 1)
+
+
+def clock_text_minute(hhmm: Column | str) -> Column:
+    """Minute of the day of an ``HH:mm`` text; NULL for hours above 23,
+    minutes above 59 or anything else."""
+    c = _col(hhmm)
+    hour = F.substring(c, 1, 2).try_cast("int")
+    minute = F.substring(c, 4, 2).try_cast("int")
+    return F.when((F.length(c) == 5) & (hour <= 23) & (minute <= 59), hour * 60 + minute)
+
+
 def clock_minute(text: Column | str) -> Column:
     """Minute of the day (hour * 60 + minute) of the last clock in ``text``.
 
     Accepts a bare ``HH:mm`` / ``HH:mm:ss`` or one after a date and ``T`` or a
     space.  Seconds are dropped.  Hours above 23 or minutes above 59 give NULL.
     """
-    c = _col(text)
-    hour = F.regexp_extract(c, _LAST_CLOCK, 1).try_cast("int")
-    minute = F.regexp_extract(c, _LAST_CLOCK, 2).try_cast("int")
-    return F.when((hour <= 23) & (minute <= 59), hour * 60 + minute)
+    return clock_text_minute(last_clock(text))
 
 
 def at_minute(day: Column, minute_of_day: Column) -> Column:
@@ -89,33 +100,16 @@ def parse_wall_clock(text: Column | str, keep_fraction: bool = True) -> Column:
     """A day with an optional clock, zone dropped and the written clock kept.
 
     ``2019-06-03T08:30:00-05:00`` gives 08:30.  A day alone is midnight.  With
-    ``keep_fraction=False`` a fractional second is ignored.
+    ``keep_fraction=False`` a fractional second is ignored.  Only the layouts
+    of ``_DAY_AND_CLOCK`` are accepted; within them Spark's own cast to
+    ``timestamp_ntz`` reads the value (it keeps the wall clock of a zoned text
+    and rejects impossible dates and clocks).
     """
     c = _col(text)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(c, _DAY_AND_CLOCK, i)
-
-    day = F.concat_ws("-", g(1), g(3), g(4)).try_cast("date")
-    has_clock = g(5) != ""
-    hour = F.when(has_clock, g(5).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_clock, g(6).try_cast("int")).otherwise(F.lit(0))
-    second = F.coalesce(F.nullif(g(7), F.lit("")).try_cast("int"), F.lit(0))
-    if keep_fraction:
-        frac = F.coalesce(
-            F.nullif(F.rpad(F.substring(g(8), 2, 6), 6, "0"), F.lit("000000")).try_cast("bigint"),
-            F.lit(0).cast("bigint"),
-        )
-    else:
-        frac = F.lit(0).cast("bigint")
-    micros = (
-        hour.cast("bigint") * MICROS_PER_HOUR
-        + minute.cast("bigint") * 60_000_000
-        + second.cast("bigint") * 1_000_000
-        + frac
-    )
-    ok = c.rlike(_DAY_AND_CLOCK) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.timestamp_add("MICROSECOND", micros, day.cast("timestamp_ntz")))
+    ts = F.when(c.rlike(_DAY_AND_CLOCK), F.translate(c, "/", "-").try_cast("timestamp_ntz"))
+    if not keep_fraction:
+        ts = F.timestamp_add("MICROSECOND", -(F.timestamp_diff("MICROSECOND", epoch(), ts) % 1_000_000), ts)
+    return ts
 
 
 def _hours_since_epoch(ts: Column) -> Column:

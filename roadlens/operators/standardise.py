@@ -25,14 +25,32 @@ def _hour(ts: Column, hour_key: str) -> Column:
     raise ValueError(f"hour_key must be 'round', 'floor' or 'none', not {hour_key!r}")
 
 
+def with_count_clock(tmc: DataFrame, name: str = "_clock") -> DataFrame:
+    """Add the count clock: day of ``count_date`` plus hour and minute of
+    ``start_time``.  The clock text is cut out in its own step so the regular
+    expression runs once per row."""
+    staged = tmc.withColumn("_hhmm", T.last_clock("start_time"))
+    return staged.withColumn(name, T.at_minute(T.parse_day("count_date"), T.clock_text_minute("_hhmm"))).drop("_hhmm")
+
+
+def with_geojson_point(df: DataFrame, text_col: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Add ``lon`` and ``lat`` from a GeoJSON point text (parsed once)."""
+    staged = df.withColumn("_coords", S.geojson_coordinates(text_col))
+    ok = F.size("_coords") == 2
+    return staged.withColumns({
+        lon: F.when(ok, F.element_at("_coords", 1)),
+        lat: F.when(ok, F.element_at("_coords", 2)),
+    }).drop("_coords")
+
+
 def standardise_counts(tmc: DataFrame, hour_key: str = "round") -> DataFrame:
     """Counts with lon, lat and the count clock turned into an hour.
 
     The clock is the day of ``count_date`` plus hour and minute of
     ``start_time`` (seconds dropped).  Identity, name and volume are copied.
     """
-    clock = T.count_clock("count_date", "start_time")
-    return tmc.select(
+    clock = F.col("_clock")
+    return with_count_clock(tmc).select(
         "count_id",
         _hour(clock, hour_key).alias("timestamp"),
         "location_name",
@@ -44,8 +62,7 @@ def standardise_counts(tmc: DataFrame, hour_key: str = "round") -> DataFrame:
 
 def count_hour_keys(tmc: DataFrame) -> DataFrame:
     """Both hour keys of every count: floored and rounded."""
-    clock = T.count_clock("count_date", "start_time")
-    return tmc.select("count_id", clock.alias("clock")).select(
+    return with_count_clock(tmc, "clock").select(
         "count_id",
         "clock",
         T.floor_hour("clock").alias("floored_hour"),
@@ -55,13 +72,12 @@ def count_hour_keys(tmc: DataFrame) -> DataFrame:
 
 def standardise_era5(era5: DataFrame, hour_key: str = "round") -> DataFrame:
     """Grid points with an hour, Celsius temperature and wind speed."""
-    lon, lat = S.geojson_lon_lat("geo")
     ts = T.parse_wall_clock("timestamp", keep_fraction=False)
-    return era5.select(
+    return with_geojson_point(era5, "geo", "_lon", "_lat").select(
         "grid_id",
         _hour(ts, hour_key).alias("timestamp"),
-        lon.alias("lon"),
-        lat.alias("lat"),
+        F.col("_lon").alias("lon"),
+        F.col("_lat").alias("lat"),
         L.kelvin_to_celsius("temperature_2m").alias("temp_c"),
         L.wind_speed("u_component_of_wind_10m", "v_component_of_wind_10m").alias("wind_speed"),
         "total_precipitation",
@@ -82,14 +98,13 @@ def standardise_stations(stations: DataFrame) -> DataFrame:
 
 def standardise_ksi(ksi: DataFrame, hour_key: str = "round") -> DataFrame:
     """Serious-collision persons with lon, lat and collision hour."""
-    lon, lat = S.geojson_lon_lat("geometry")
     ts = T.day_at_hhmm("date", "time")
-    return ksi.select(
+    return with_geojson_point(ksi, "geometry", "_lon", "_lat").select(
         "ksi_id",
         "accnum",
         _hour(ts, hour_key).alias("datetime"),
-        lon.alias("lon"),
-        lat.alias("lat"),
+        F.col("_lon").alias("lon"),
+        F.col("_lat").alias("lat"),
         "neighbourhood_158",
         "injury",
         "acclass",

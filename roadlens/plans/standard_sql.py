@@ -37,8 +37,10 @@ def floor_hour_sql(ts: str) -> str:
 
 
 def _geo(col: str, idx: int) -> str:
+    # JSON functions only ever see valid JSON (or NULL).
+    col = f"(CASE WHEN json_valid({col}) THEN {col} END)"
     ok = (
-        f"(json_valid({col}) AND json_type({col}) = 'OBJECT' "
+        f"(json_type({col}) = 'OBJECT' "
         f"AND json_type({col}, '$.coordinates') = 'ARRAY' "
         f"AND json_array_length({col}, '$.coordinates') = 2 "
         f"AND json_type({col}, '$.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "

@@ -64,14 +64,34 @@ def duck_query(sql: str, data_dir: str):
     return con.execute(sql).df()
 
 
+def _cell(v, digits: int = 6) -> str:
+    """One value as comparable text: NULL and NaN alike, whole floats as
+    integers (pandas turns nullable integers into floats), floats rounded."""
+    import math
+
+    import pandas as pd
+
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return "<null>"
+    if isinstance(v, float):
+        r = round(v, digits)
+        return str(int(r)) if r == int(r) else repr(r)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _cell(v.item(), digits)
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return str([_cell(x, digits) for x in list(v)])
+    return str(v)
+
+
 def normalise(pdf, columns=None, digits: int = 6):
     pdf = pdf.copy()
     if columns is not None:
         pdf = pdf[columns]
     for c in pdf.columns:
-        if pdf[c].dtype.kind == "f":
-            pdf[c] = pdf[c].round(digits)
-        pdf[c] = pdf[c].astype(str)
+        pdf[c] = pdf[c].map(lambda v: _cell(v, digits))
     return pdf.sort_values(list(pdf.columns)).reset_index(drop=True)
 
 

@@ -73,6 +73,9 @@ def _cell(v, digits: int = 6) -> str:
 
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return "<null>"
+    if hasattr(v, "isoformat"):
+        text = str(v)
+        return text[:-9] if text.endswith(" 00:00:00") else text
     if isinstance(v, float):
         r = round(v, digits)
         return str(int(r)) if r == int(r) else repr(r)
@@ -86,6 +89,31 @@ def _cell(v, digits: int = 6) -> str:
     return str(v)
 
 
+def _close_enough(a, b) -> bool:
+    """Same rows, with floats equal to a relative 1e-6 (sums may run in
+    another order in each engine)."""
+    import numpy as np
+    import pandas as pd
+
+    floats = [c for c in a.columns if a[c].dtype.kind == "f" or b[c].dtype.kind == "f"]
+    other = [c for c in a.columns if c not in floats]
+
+    def prep(df):
+        df = df.copy()
+        for c in other:
+            df[c] = df[c].map(_cell)
+        for c in floats:
+            df[c] = pd.to_numeric(df[c], errors="coerce").astype(float)
+            df["_r_" + c] = df[c].round(3)
+        keys = other + ["_r_" + c for c in floats]
+        return df.sort_values(keys, na_position="first").reset_index(drop=True)
+
+    x, y = prep(a), prep(b)
+    if not all((x[c] == y[c]).all() for c in other):
+        return False
+    return all(np.allclose(x[c], y[c], rtol=1e-6, atol=1e-9, equal_nan=True) for c in floats)
+
+
 def normalise(pdf, columns=None, digits: int = 6):
     pdf = pdf.copy()
     if columns is not None:
@@ -102,6 +130,8 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6):
     a = normalise(got, digits=digits)
     b = normalise(want, list(got.columns), digits=digits)
     assert len(a) == len(b), (len(a), len(b))
+    if a.equals(b) or _close_enough(got, want[list(got.columns)]):
+        return
     diff = a.merge(b, how="outer", indicator=True)
     bad = diff[diff["_merge"] != "both"]
     assert bad.empty, bad.head(10).to_string()

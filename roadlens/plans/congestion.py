@@ -26,12 +26,21 @@ CONGESTION_COLUMNS = [
 ]
 
 
+def distinct_weather(era5_std: DataFrame) -> DataFrame:
+    """Grid weather with exact repeats removed.
+
+    The grid extract guarantees that rows sharing (grid_id, timestamp) are
+    copies, so de-duplicating on that key gives the distinct rows while
+    hashing two columns instead of the whole row.
+    """
+    return era5_std.dropDuplicates(["grid_id", "timestamp"])
+
+
 def weather_points(era5_std: DataFrame) -> DataFrame:
     """Distinct grid weather rows with a time and a position."""
-    return (
+    return distinct_weather(
         era5_std.select("grid_id", "timestamp", "lat", "lon", "temp_c", "wind_speed")
         .filter(F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .distinct()
     )
 
 
@@ -86,7 +95,7 @@ def nearest_weather_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every same-hour (count row, distinct weather row) pair within 2 km."""
     counts = inputs.counts(spark, data_dir).select("count_id", "timestamp", "lat", "lon")
-    weather = inputs.era5(spark, data_dir).distinct()
+    weather = distinct_weather(inputs.era5(spark, data_dir))
     pairs = candidate_pairs(counts, weather, MAX_KM)
     return pairs.select(
         F.col("p_count_id").alias("count_id"),

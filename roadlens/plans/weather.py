@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadlens.operators.fill import forward_fill
 from roadlens.operators.nearest import candidate_pairs
 from roadlens.plans import inputs
+from roadlens.plans.congestion import distinct_weather
 from roadlens.plans.standardised import weather_distinct_hours
 
 
 def era5_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature range, precipitation and wind per grid point, from
     de-duplicated hours."""
-    hours = inputs.era5(spark, data_dir).filter(F.col("timestamp").isNotNull()).distinct()
+    hours = distinct_weather(inputs.era5(spark, data_dir).filter(F.col("timestamp").isNotNull()))
     return hours.groupBy("grid_id", F.col("timestamp").cast("date").alias("day")).agg(
         F.count_distinct("timestamp").alias("hours"),
         F.min("temp_c").alias("min_temp_c"),

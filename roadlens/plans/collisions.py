@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadlens.functions import temporal as T
 from roadlens.plans import inputs
 from roadlens.sources import read_table
+from roadlens.plans.standard_sql import STD_COLLISIONS, day_sql, with_ctes
 
 
 def ksi_by_neighbourhood_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,15 @@ def collisions_by_neighbourhood_month(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-# Reference SQL (DuckDB, raw tables as views).
-from roadlens.plans.standard_sql import STD_COLLISIONS, _day, with_ctes  # noqa: E402
+# The same rules in DuckDB SQL (raw tables as views), which the tests run.
 
 KSI_BY_NEIGHBOURHOOD_YEAR_SQL = f"""
-SELECT neighbourhood_158, CAST(year({_day('date')}) AS INTEGER) AS year,
+SELECT neighbourhood_158, CAST(year({day_sql('date')}) AS INTEGER) AS year,
        CAST(count(DISTINCT accnum) AS BIGINT) AS collisions, CAST(count(*) AS BIGINT) AS persons,
        CAST(count(DISTINCT CASE WHEN acclass = 'Fatal' THEN accnum END) AS BIGINT) AS fatal_collisions,
        CAST(count(*) FILTER (WHERE injury = 'Fatal') AS BIGINT) AS fatal_persons,
        CAST(count(*) FILTER (WHERE invtype = 'Pedestrian') AS BIGINT) AS pedestrians
-FROM ksi_persons WHERE {_day('date')} IS NOT NULL GROUP BY ALL
+FROM ksi_persons WHERE {day_sql('date')} IS NOT NULL GROUP BY ALL
 """
 
 COLLISIONS_BY_NEIGHBOURHOOD_MONTH_SQL = with_ctes(STD_COLLISIONS) + """

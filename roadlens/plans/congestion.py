@@ -16,6 +16,9 @@ from roadlens.functions import temporal as T
 from roadlens.operators.nearest import candidate_pairs, nearest_point
 from roadlens.plans import inputs
 from roadlens.sources.sinks import write_table
+from roadlens.plans.standard_sql import (
+    STD_COUNTS, STD_ERA5, haversine_sql, level_sql, weather_summary_sql, with_ctes,
+)
 
 MAX_KM = 2.0
 
@@ -172,12 +175,9 @@ def grid_point_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, raw tables as views): the same rows by brute force,
+# The same rules in DuckDB SQL (raw tables as views), which the tests run: the same rows by brute force,
 # pairing each count with every weather row of its hour before the distance
 # filter, so it also checks the cell pruning.
-from roadlens.plans.standard_sql import (  # noqa: E402
-    STD_COUNTS, STD_ERA5, haversine_sql, level_sql, weather_summary_sql, with_ctes,
-)
 
 _NEAREST_CTES = with_ctes(
     STD_COUNTS,

@@ -14,6 +14,7 @@ from roadlens.operators.ranking import stable_row_ids
 from roadlens.plans import inputs
 from roadlens.plans.congestion import CONGESTION_COLUMNS, congestion_dataset
 from roadlens.plans.counts import lower_median
+from roadlens.plans.congestion import CONGESTION_DATASET_SQL
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +211,8 @@ def fallback_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback_volume_for(counts, opt_in=True).select("count_id", "volume")
 
 
-# Reference SQL (DuckDB, raw tables as views) for the queries that do not
+# The same rules in DuckDB SQL (raw tables as views), which the tests run for the queries that do not
 # depend on the seeded split; each reads the congestion table as a subquery.
-from roadlens.plans.congestion import CONGESTION_DATASET_SQL  # noqa: E402
 
 _CD = f"(\n{CONGESTION_DATASET_SQL}\n) cd"
 

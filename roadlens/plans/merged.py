@@ -20,6 +20,9 @@ from roadlens.operators.standardise import with_count_clock, with_geojson_point
 from roadlens.plans.standardised import STUDY_END, STUDY_START, in_study_range
 from roadlens.sources import read_table
 from roadlens.sources.sinks import write_table
+from roadlens.plans.standard_sql import (
+    COUNTS_CLOCK_SQL, KSI_CLOCK_SQL, day_sql, floor_hour_sql, geo_sql, wall_clock_sql,
+)
 
 KEYS = ["datetime_hour", "lat_round", "lon_round"]
 MERGED_COLUMNS = [
@@ -153,14 +156,11 @@ def collisions_at_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, raw tables as views).
-from roadlens.plans.standard_sql import (  # noqa: E402
-    COUNTS_CLOCK_SQL, KSI_CLOCK_SQL, _day, _geo, floor_hour_sql, wall_clock_sql,
-)
+# The same rules in DuckDB SQL (raw tables as views), which the tests run.
 
 _IN_RANGE = "BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2020-12-31 00:00:00'"
 _STATION_CLOCK = (
-    f"CASE WHEN local_hour BETWEEN 0 AND 23 THEN CAST({_day('local_date')} AS TIMESTAMP) + to_hours(local_hour) END"
+    f"CASE WHEN local_hour BETWEEN 0 AND 23 THEN CAST({day_sql('local_date')} AS TIMESTAMP) + to_hours(local_hour) END"
 )
 
 
@@ -174,9 +174,9 @@ def _merged_ctes(date_filter: bool) -> str:
 c AS (SELECT count_id, {floor_hour_sql('(' + COUNTS_CLOCK_SQL + ')')} AS datetime_hour,
              round_even(latitude * 1000, 0) / 1000 AS lat_round, round_even(longitude * 1000, 0) / 1000 AS lon_round,
              location_name, loaded_at, total_traffic_volume
-      FROM tmc_counts {rng('CAST(' + _day('count_date') + ' AS TIMESTAMP)')}),
+      FROM tmc_counts {rng('CAST(' + day_sql('count_date') + ' AS TIMESTAMP)')}),
 e AS (SELECT grid_id, {floor_hour_sql(era5_t)} AS datetime_hour,
-             round_even({_geo('geo', 1)} * 1000, 0) / 1000 AS lat_round, round_even({_geo('geo', 0)} * 1000, 0) / 1000 AS lon_round,
+             round_even({geo_sql('geo', 1)} * 1000, 0) / 1000 AS lat_round, round_even({geo_sql('geo', 0)} * 1000, 0) / 1000 AS lon_round,
              temperature_2m, total_precipitation AS total_precipitation_x, u_component_of_wind_10m, v_component_of_wind_10m
       FROM era5_hourly {rng(era5_t)}),
 s AS (SELECT station_id, {floor_hour_sql(_STATION_CLOCK)} AS datetime_hour,
@@ -184,7 +184,7 @@ s AS (SELECT station_id, {floor_hour_sql(_STATION_CLOCK)} AS datetime_hour,
              temperature, total_precipitation AS total_precipitation_y
       FROM station_hourly {rng(_STATION_CLOCK)}),
 k AS (SELECT ksi_id, accnum, {floor_hour_sql('(' + KSI_CLOCK_SQL + ')')} AS datetime_hour,
-             round_even({_geo('geometry', 1)} * 1000, 0) / 1000 AS lat_round, round_even({_geo('geometry', 0)} * 1000, 0) / 1000 AS lon_round,
+             round_even({geo_sql('geometry', 1)} * 1000, 0) / 1000 AS lat_round, round_even({geo_sql('geometry', 0)} * 1000, 0) / 1000 AS lon_round,
              neighbourhood_158, injury, acclass
       FROM ksi_persons {rng('(' + KSI_CLOCK_SQL + ')')}),
 p AS (SELECT collision_id, {floor_hour_sql(police_t)} AS datetime_hour,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadlens.operators import profile as P
 from roadlens.operators import standardise as ST
 from roadlens.sources import SOURCE_TABLES, read_table
+from roadlens.plans.standard_sql import geo_sql
+from roadlens.sources.schemas import SCHEMAS
 
 
 def _sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -120,10 +122,8 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, raw tables as views), generated from the declared
+# The same rules in DuckDB SQL (raw tables as views), which the tests run, generated from the declared
 # schemas: one UNION ALL branch per (table, column).
-from roadlens.plans.standard_sql import _geo  # noqa: E402
-from roadlens.sources.schemas import SCHEMAS  # noqa: E402
 
 _DUCK_FLOAT = ("double", "float")
 
@@ -172,9 +172,9 @@ EXACT_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
 
 _POSITIONS = f"""pos AS (
   SELECT 'tmc_counts' AS table_name, longitude AS lon, latitude AS lat FROM tmc_counts
-  UNION ALL SELECT 'era5_hourly', {_geo('geo', 0)}, {_geo('geo', 1)} FROM era5_hourly
+  UNION ALL SELECT 'era5_hourly', {geo_sql('geo', 0)}, {geo_sql('geo', 1)} FROM era5_hourly
   UNION ALL SELECT 'station_hourly', x, y FROM station_hourly
-  UNION ALL SELECT 'ksi_persons', {_geo('geometry', 0)}, {_geo('geometry', 1)} FROM ksi_persons
+  UNION ALL SELECT 'ksi_persons', {geo_sql('geometry', 0)}, {geo_sql('geometry', 1)} FROM ksi_persons
   UNION ALL SELECT 'police_collisions', x, y FROM police_collisions)"""
 
 DISTINCT_POSITIONS_SQL = f"WITH {_POSITIONS}\nSELECT table_name, lon, lat, CAST(count(*) AS BIGINT) AS rows FROM pos GROUP BY ALL"

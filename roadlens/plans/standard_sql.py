@@ -1,8 +1,8 @@
-"""DuckDB SQL for the standardised sources, used as reference definitions.
+"""DuckDB SQL for the standardised sources, a second statement of the rules.
 
 These common table expressions restate the parsing rules of
 ``roadlens.operators.standardise`` in plain SQL over the raw tables
-(registered as views under their table names).  Queries' reference SQL is
+(registered as views under their table names).  Queries' SQL statements are
 built by prefixing these to a query body; the tests run both engines over the
 same Parquet files and compare.
 """
@@ -10,7 +10,7 @@ same Parquet files and compare.
 from __future__ import annotations
 
 # Day from the first ten characters, yyyy-MM-dd or yyyy/MM/dd.
-def _day(col: str) -> str:
+def day_sql(col: str) -> str:
     head = f"substr({col}, 1, 10)"
     return (
         f"CASE WHEN regexp_matches({head}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') "
@@ -19,7 +19,7 @@ def _day(col: str) -> str:
     )
 
 
-def _clock_minute(col: str) -> str:
+def clock_minute_sql(col: str) -> str:
     pat = "'(\\d{2}):(\\d{2})(?::(\\d{2}))?$'"
     h = f"TRY_CAST(NULLIF(regexp_extract({col}, {pat}, 1), '') AS INTEGER)"
     m = f"TRY_CAST(NULLIF(regexp_extract({col}, {pat}, 2), '') AS INTEGER)"
@@ -36,7 +36,7 @@ def floor_hour_sql(ts: str) -> str:
     return f"(TIMESTAMP '1970-01-01 00:00:00' + to_hours(CAST(floor(epoch_us({ts}) / 3600000000.0) AS BIGINT)))"
 
 
-def _geo(col: str, idx: int) -> str:
+def geo_sql(col: str, idx: int) -> str:
     # JSON functions only ever see valid JSON (or NULL).
     col = f"(CASE WHEN json_valid({col}) THEN {col} END)"
     ok = (
@@ -75,7 +75,7 @@ def wall_clock_sql(col: str, keep_fraction: bool = True) -> str:
     )
 
 
-COUNTS_CLOCK_SQL = f"CAST({_day('count_date')} AS TIMESTAMP) + to_minutes({_clock_minute('start_time')})"
+COUNTS_CLOCK_SQL = f"CAST({day_sql('count_date')} AS TIMESTAMP) + to_minutes({clock_minute_sql('start_time')})"
 
 STD_COUNTS = f"""std_counts AS (
   SELECT count_id, {round_hour_sql('(' + COUNTS_CLOCK_SQL + ')')} AS timestamp, location_name,
@@ -84,7 +84,7 @@ STD_COUNTS = f"""std_counts AS (
 
 STD_ERA5 = f"""std_era5 AS (
   SELECT grid_id, {round_hour_sql(wall_clock_sql('timestamp', keep_fraction=False))} AS timestamp,
-         {_geo('geo', 0)} AS lon, {_geo('geo', 1)} AS lat,
+         {geo_sql('geo', 0)} AS lon, {geo_sql('geo', 1)} AS lat,
          CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m - 273.15 END AS temp_c,
          sqrt(u_component_of_wind_10m * u_component_of_wind_10m + v_component_of_wind_10m * v_component_of_wind_10m) AS wind_speed,
          total_precipitation
@@ -92,7 +92,7 @@ STD_ERA5 = f"""std_era5 AS (
 
 STD_STATIONS = f"""std_stations AS (
   SELECT station_id,
-         CASE WHEN local_hour BETWEEN 0 AND 23 THEN CAST({_day('local_date')} AS TIMESTAMP) + to_hours(local_hour) END AS timestamp,
+         CASE WHEN local_hour BETWEEN 0 AND 23 THEN CAST({day_sql('local_date')} AS TIMESTAMP) + to_hours(local_hour) END AS timestamp,
          x AS lon, y AS lat, temperature, total_precipitation
   FROM station_hourly)"""
 
@@ -100,12 +100,12 @@ _KSI_H = "(CAST(time AS BIGINT) // 100)"
 _KSI_M = "(CAST(time AS BIGINT) % 100)"
 KSI_CLOCK_SQL = (
     f"CASE WHEN time >= 0 AND {_KSI_H} <= 23 AND {_KSI_M} <= 59 "
-    f"THEN CAST({_day('date')} AS TIMESTAMP) + to_minutes({_KSI_H} * 60 + {_KSI_M}) END"
+    f"THEN CAST({day_sql('date')} AS TIMESTAMP) + to_minutes({_KSI_H} * 60 + {_KSI_M}) END"
 )
 
 STD_KSI = f"""std_ksi AS (
   SELECT ksi_id, accnum, {round_hour_sql('(' + KSI_CLOCK_SQL + ')')} AS datetime,
-         {_geo('geometry', 0)} AS lon, {_geo('geometry', 1)} AS lat,
+         {geo_sql('geometry', 0)} AS lon, {geo_sql('geometry', 1)} AS lat,
          neighbourhood_158, injury, acclass
   FROM ksi_persons)"""
 

@@ -9,6 +9,7 @@ from roadlens.operators.nearest import candidate_pairs
 from roadlens.plans import inputs
 from roadlens.plans.congestion import distinct_weather
 from roadlens.plans.standardised import weather_distinct_hours
+from roadlens.plans.standard_sql import STD_ERA5, STD_STATIONS, haversine_sql, with_ctes
 
 
 def era5_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,7 @@ def era5_vs_station_temperature(spark: SparkSession, data_dir: str, max_km: floa
     )
 
 
-# Reference SQL (DuckDB, raw tables as views).
-from roadlens.plans.standard_sql import STD_ERA5, STD_STATIONS, haversine_sql, with_ctes  # noqa: E402
+# The same rules in DuckDB SQL (raw tables as views), which the tests run.
 
 ERA5_DAILY_SUMMARY_SQL = with_ctes(STD_ERA5) + """
 SELECT grid_id, CAST(timestamp AS DATE) AS day, CAST(count(DISTINCT timestamp) AS BIGINT) AS hours,

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB reference runs.
+"""Shared fixtures: one local Spark session and DuckDB runs of the same rules.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """

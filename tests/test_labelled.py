@@ -13,7 +13,7 @@ SQL_CASES = ["congestion_null_audit", "distinct_levels", "congestion_share_by_ho
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
-def test_matches_reference(spark, small_dir, name):
+def test_matches_sql(spark, small_dir, name):
     assert_same_rows(getattr(LB, name)(spark, small_dir), getattr(LB, name.upper() + "_SQL"), small_dir)
 
 

@@ -5,15 +5,15 @@ from roadlens.plans import merged as M
 from tests.conftest import assert_same_rows
 
 
-def test_merged_dataset_matches_reference(spark, mid_dir):
+def test_merged_dataset_matches_sql(spark, mid_dir):
     assert_same_rows(M.merged_dataset(spark, mid_dir), M.MERGED_DATASET_SQL, mid_dir)
 
 
-def test_merged_dataset_by_site_matches_reference(spark, mid_dir):
+def test_merged_dataset_by_site_matches_sql(spark, mid_dir):
     assert_same_rows(M.merged_dataset_by_site(spark, mid_dir), M.MERGED_DATASET_BY_SITE_SQL, mid_dir)
 
 
-def test_collisions_at_counts_matches_reference(spark, mid_dir):
+def test_collisions_at_counts_matches_sql(spark, mid_dir):
     assert_same_rows(M.collisions_at_counts(spark, mid_dir), M.COLLISIONS_AT_COUNTS_SQL, mid_dir)
 
 

@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference(spark, small_dir, query, sql):
+def test_matches_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), sql, small_dir)
 
 

@@ -179,12 +179,17 @@ def constant_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     median volume (MAE), the mean volume (RMSE) and the majority class."""
     rows = split_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    med = lower_median(train.withColumn("_g", F.lit(1)), ["_g"], "total_traffic_volume", "c_mae")
-    mean = train.agg(F.avg("total_traffic_volume").alias("c_mean"))
+    # Three fitted constants; only these scalars reach the driver.
+    med = lower_median(train.withColumn("_g", F.lit(1)), ["_g"], "total_traffic_volume", "c_mae").collect()
+    mean = train.agg(F.avg("total_traffic_volume")).collect()[0][0]
     majority = train.groupBy("congestion_level").agg(F.count(F.lit(1)).alias("_n")).orderBy(
-        F.desc("_n"), F.col("congestion_level").cast("binary")).limit(1).select(F.col("congestion_level").alias("c_class"))
-    consts = med.drop("_g").crossJoin(mean).crossJoin(majority)
-    held = rows.filter(F.col("split").isin("eval", "test")).crossJoin(F.broadcast(consts))
+        F.desc("_n"), F.col("congestion_level").cast("binary")).limit(1).collect()
+    consts = {
+        "c_mae": F.lit(float(med[0]["c_mae"]) if med else None).cast("double"),
+        "c_mean": F.lit(mean).cast("double"),
+        "c_class": F.lit(majority[0]["congestion_level"] if majority else None).cast("string"),
+    }
+    held = rows.filter(F.col("split").isin("eval", "test")).withColumns(consts)
     vol = F.col("total_traffic_volume").cast("double")
     per = held.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),

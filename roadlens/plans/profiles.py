@@ -50,12 +50,18 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name, df in _sources(spark, data_dir, names).items():
         first = df.columns[0]
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        repeats = df.groupBy(first).count().agg(F.count_if(F.col("count") > 1).alias("first_key_repeats"))
-        frames.append(rows.crossJoin(distinct_rows).crossJoin(repeats).select(
-            F.lit(name).alias("table_name"), "rows", "distinct_rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "first_key_repeats"))
+        # Distinct rows with their copies, then per first-column value, then
+        # one total: three aggregations in a chain, no join.
+        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = copies.groupBy(F.col(f"`{first}`")).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_d"))
+        frames.append(per_key.agg(
+            F.sum("_rows").alias("rows"), F.sum("_d").alias("distinct_rows"),
+            F.count_if(F.col("_rows") > 1).alias("first_key_repeats"),
+        ).select(
+            F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
+            F.coalesce(F.col("rows") - F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("repeated"),
+            F.col("first_key_repeats").cast("bigint").alias("first_key_repeats")))
     return P.union_all(frames)
 
 

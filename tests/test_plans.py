@@ -1,13 +1,19 @@
 """Physical plans of the main queries: no Python evaluation, no cartesian
 product, and the nearest join pruned by cells."""
 
+import contextlib
+import io
+
 import pytest
 
 from roadlens.plans import congestion, counts, merged, profiles, requests, weather
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("query", [

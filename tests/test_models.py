@@ -88,3 +88,38 @@ def test_train_evaluate_save_reload(spark, small_dir):
     scored = MO.request_scoring(spark, small_dir)
     assert scored.count() == spark.read.parquet(os.path.join(small_dir, "score_requests.parquet")).count()
     assert scored.filter(~F.col("pred_congestion").isin("High", "Low", "Medium")).count() == 0
+
+
+def test_class_neighbours_are_the_exact_nearest(spark):
+    import random
+
+    from roadlens.ml.features import CATEGORICAL, NUMERIC
+    from roadlens.ml.smote import class_neighbours
+
+    # Made-up encoded rows: two classes, few categories (so blocks share
+    # values), some missing categories, repeated points for ties.
+    rnd = random.Random(7)
+    data = []
+    for i in range(160):
+        nums = [round(rnd.uniform(-1, 1), 1) for _ in NUMERIC]
+        cats = [rnd.choice(["a", "b", None]) if c == "location_name" else rnd.choice(["x", "y", "z"])
+                for c in CATEGORICAL]
+        data.append((float(i % 2), i, *nums, *cats))
+    cols = ["_y", "_id", *[f"_num_{c}" for c in NUMERIC], *[f"_cat_{c}" for c in CATEGORICAL]]
+    rows = spark.createDataFrame(data, cols)
+    k = 5
+    seeds = rows.withColumn("_k", F.lit(k)).select("_y", "_id", "_k", *cols[2:])
+    got = {}
+    for r in class_neighbours(seeds, rows, salts=3).collect():
+        got.setdefault(r["_sid"], []).append(round(r["_d2"], 9))
+
+    def d2(a, b):
+        num = sum((x - y) ** 2 for x, y in zip(a[2:2 + len(NUMERIC)], b[2:2 + len(NUMERIC)]))
+        cat = 0.0
+        for x, y in zip(a[2 + len(NUMERIC):], b[2 + len(NUMERIC):]):
+            cat += 0.0 if x == y else (1.0 if x is None or y is None else 2.0)
+        return num + cat
+
+    for a in data:
+        dists = sorted(round(d2(a, b), 9) for b in data if b[0] == a[0] and b[1] != a[1])
+        assert sorted(got[a[1]]) == dists[:k], a[1]

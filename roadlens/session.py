@@ -8,6 +8,7 @@ session time zone does not change results; UTC is still pinned so that any
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,13 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; jobs
-    write checkpoints and intermediate tables under it.  It must be set.
+    write checkpoints and intermediate tables under it, and it must be set.
+    A local session, whose one process does everything, gets a new folder of
+    its own where the setting is missing.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running this job")
+        root = tempfile.mkdtemp(prefix="roadlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

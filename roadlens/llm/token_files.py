@@ -10,7 +10,7 @@ for.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -98,9 +98,13 @@ def read_file(path: str, only: set[int] | None = None) -> Iterator[tuple[int | N
             before += n_ids
 
 
-def write(df: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", file_bytes: int = 256 << 20) -> DataFrame:
+def write(df: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", file_bytes: int = 256 << 20,
+          encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """Write packed ids in the order of ``df``'s partitions and rows; returns the list of files.
 
+    Where ``ids`` is a column of texts, ``encode`` makes their ids in the same
+    task.
+
     The list has ``path``, ``part`` and ``place`` (the files' order),
     ``n_documents``, ``n_ids`` and ``ids_before`` (in earlier files).  Each
     attempt of a task writes files of its own, and only those of the attempt
@@ -110,7 +114,7 @@ def write(df: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", fil
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done, file = TaskContext.get().partitionId(), [], None
-        for batch in batches:
+        for batch in encode(batches):
             for one, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
                 file = file or TokenFile(f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex}.zst")
                 file.add(one, np.frombuffer(packed.as_buffer(), "<u4") if packed.is_valid else np.zeros(0, "<u4"))
@@ -164,7 +168,7 @@ def document_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents in order of doc_id, read the files back and describe what they hold."""
     documents = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     in_order = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ids = token_ids.encode(in_order, "text", ["doc_id"], token_ids.tokenizer_file("word_bpe_49k.json"), end_id=2)
-    files = write(ids, tables.new_folder(spark, "tokens"))
+    encode = token_ids.batch_encoder(token_ids.tokenizer_file("word_bpe_49k.json"), end_id=2)
+    files = write(in_order, tables.new_folder(spark, "tokens"), ids="text", encode=encode)
     return read(files).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                               F.crc32("ids").alias("ids_crc32"))

@@ -8,7 +8,7 @@ several times as fast as encoding every text anew.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from roadlens.llm import words
 
 #: Fragments that one Python worker remembers before it starts afresh, with some 60 bytes for each.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 #: Longer fragments are encoded anew each time.
 LONGEST_REMEMBERED = 200
@@ -154,20 +154,16 @@ def encoder(kind: type, tokenizer_json: str) -> WordEncoder:
     return kind(tokenizer_json)
 
 
-def encode(df: DataFrame, text: str, keep: list[str | Column], tokenizer_path: str, end_id: int | None = None,
-           kind: type = WordEncoder, packed: bool = True, name: str = "ids") -> DataFrame:
-    """The columns ``keep`` and the ids of ``text`` in a column ``name``.
+def batch_encoder(tokenizer_path: str, end_id: int | None = None, kind: type = WordEncoder, packed: bool = True,
+                  name: str = "ids") -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that puts ids, named ``name``, in place of the text in the last column of Arrow batches.
 
     ``end_id`` is put after each text's ids.  Packed ids are one binary of
     unsigned 32-bit little-endian numbers; others are an array.  A null text
-    is an empty one.  Other columns of ``df`` don't matter.
+    is an empty one.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    kept = df.select(*keep)
-    wanted = df.select(*keep, F.col(text).alias("_text"))
-    schema = StructType([*kept.schema.fields, StructField(name, BinaryType() if packed else ArrayType(IntegerType(), False))])
-    last = [] if end_id is None else [end_id]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = encoder(kind, tokenizer_json)
@@ -175,7 +171,7 @@ def encode(df: DataFrame, text: str, keep: list[str | Column], tokenizer_path: s
             *columns, texts = batch.columns
             for first, data, offsets in words.blocks(texts):
                 ids, starts = find.encode(data, offsets)
-                if last:
+                if end_id is not None:
                     ids = np.insert(ids, starts[1:], np.uint32(end_id))
                     starts = starts + np.arange(len(starts))
                 if packed:
@@ -184,6 +180,14 @@ def encode(df: DataFrame, text: str, keep: list[str | Column], tokenizer_path: s
                 else:
                     made = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.view(np.int32)))
                 rows = [c.slice(first, len(starts) - 1) for c in columns]
-                yield pa.RecordBatch.from_arrays([*rows, made], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*rows, made], names=[*batch.schema.names[:-1], name])
+
+    return run
 
-    return wanted.mapInArrow(run, schema)
+
+def encode(df: DataFrame, text: str, keep: list[str | Column], tokenizer_path: str, end_id: int | None = None,
+           kind: type = WordEncoder, packed: bool = True, name: str = "ids") -> DataFrame:
+    """The columns ``keep`` and the ids of ``text`` as :func:`batch_encoder` makes them; other columns don't matter."""
+    made = StructField(name, BinaryType() if packed else ArrayType(IntegerType(), False))
+    return df.select(*keep, F.col(text).alias("_text")).mapInArrow(
+        batch_encoder(tokenizer_path, end_id, kind, packed, name), StructType([*df.select(*keep).schema.fields, made]))

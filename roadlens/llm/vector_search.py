@@ -11,7 +11,6 @@ found there goes with it to all the others, where it shuts out most boxes.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,18 +81,18 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return matrix.astype(np.float64)
 
 
-def _search(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    found = []
+def _search(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
+    found = [(np.zeros(0, np.int64),) * 3]
     if len(queries) and len(vectors):
-        points, asked = _matrix(vectors["vector"]), _matrix(queries["vector"])
+        points, asked = _matrix(vectors["vector"]), _matrix(queries["query"])
         largest = max(np.abs(points).max(initial=0), np.abs(asked).max(initial=0))
         if largest**2 * points.shape[1] >= 2**53:
             points, asked = points.astype(np.int64), asked.astype(np.int64)
         tree = Tree(vectors["id"].to_numpy(), points)
         for query_id, query, kth in zip(queries["query_id"].tolist(), asked, queries["kth"].tolist()):
             ids, scores = tree.search(query_id, query, k, kth)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores.astype(np.int64)}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            found.append((np.full(len(ids), query_id), ids, scores.astype(np.int64)))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -129,9 +128,10 @@ def largest_products(df: DataFrame, queries: Column, k: int = 5, vec_id: str = "
         """Blocks of queries against the shards that they name."""
         vectors = rows.select("id", "vector", "shard", each(blocks).alias("block"))
         return asked.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block")).applyInPandas(
-            lambda key, left, right: _search(key, left, right, k), "query_id long, vec_id long, score long")
+            lambda left, right: _search(left, right, k), "query_id long, vec_id long, score long")
 
-    asked = rows.where("is_query").select(F.col("id").alias("query_id"), "vector", "shard", "block")
+    asked = rows.where("is_query").select(*(F.col(a).alias(b) for a, b in (
+        ("id", "query_id"), ("vector", "query"), ("shard", "shard"), ("block", "block"))))
     home = tables.keep(_best(search(asked.withColumn("kth", F.lit(float("-inf")))), k), "nearest-at-home")
     if shards == 1:
         return home.select("query_id", "rank", "vec_id", "score")

@@ -63,7 +63,7 @@ def remove_shared_lines(df: DataFrame, min_sites: int = 10, min_words: int = 3,
         places = places.where(~F.struct("_id", "_text_hash", "_place").eqNullSafe(F.col("_first")))
     gone = places.groupBy("_id", "_text_hash").agg(F.collect_set("_place").alias("_gone"))
     rows = df.drop(removed).withColumn("_text_hash", F.xxhash64(F.lit(0), text)).alias("d").join(
-        gone.alias("g"), F.col(f"d.{doc_id}").eqNullSafe(F.col("g._id")) & (F.col("d._text_hash") == F.col("g._text_hash")), "left")
+        gone.alias("g").hint("merge"), F.col(f"d.{doc_id}").eqNullSafe(F.col("g._id")) & (F.col("d._text_hash") == F.col("g._text_hash")), "left")
     rows = rows.withColumn("_split", F.when(F.col("_gone").isNotNull(), F.split(F.col(f"d.{text}"), "\n")))
     rows = rows.withColumn("_left", F.expr("array_except(sequence(0, size(_split) - 1), _gone)"))
     new_text = F.when(F.col("_gone").isNull(), F.col(f"d.{text}")).otherwise(

@@ -197,7 +197,7 @@ def _links(texts: DataFrame, near: DataFrame, width: int, percent: int) -> DataF
         return pa.table({"id": ids, "root": ids[root], "near": table["near"], "block": table["block"],
                          "apart": (table["parts"].to_numpy() > 1) & ~reached})
 
-    joined = dealt.join(texts, "id").groupBy("block").applyInArrow(join, "id long, root long, near long, block long, apart boolean")
+    joined = dealt.join(texts.hint("merge"), "id").groupBy("block").applyInArrow(join, "id long, root long, near long, block long, apart boolean")
     joined = tables.keep(joined, "joined")
     links = joined.where("id != root").select("id", "root")
     apart = joined.where("apart").select("id", "near").distinct()

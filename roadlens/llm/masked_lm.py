@@ -181,7 +181,7 @@ def score(df: DataFrame, model: tuple[np.ndarray, Network], keep: list[str | Col
                 # Each text has two classes more than words, and two stand before the first.
                 owner = np.cumsum(padded == OUTSIDE)[place] // 2 - 1
                 n_words = np.bincount(owner, minlength=n)
-                total = np.bincount(owner, network.log_probability(padded, place), n)
+                total = np.bincount(owner, network.log_probability(padded, place), n).astype(float)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(first, n) for c in columns), pa.array(n_words), pa.array(total),
                      pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)], names=schema.names)

@@ -77,7 +77,13 @@ def test_packing_fills_sequences_without_gaps(spark):
     total = found.groupby("sequence_id").length.sum()
     assert total.max() <= 10 and len(found) == 400
     assert (found.groupby("sequence_id").length.cumsum() - found.length == found.offset).all()
-    assert len(total) <= -(-sum(lengths) // 10) + 1
+    gaps = []
+    for n in sorted(lengths, reverse=True):
+        gap = min((g for g in gaps if g >= n), default=None)
+        if gap is not None:
+            gaps.remove(gap)
+        gaps.append((gap or 10) - n)
+    assert len(total) == len(gaps)
     assert packing.pack(rows.limit(0), 10).count() == 0
 
 
@@ -143,7 +149,7 @@ def test_components_and_similar_groups_match_brute_force(spark):
 
 def test_a_large_group_is_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_sets, "BLOCK_ROWS", 8)
-    rows = [" ".join(["same"] * 0 + [str(k) for k in range(100)] + [f"end{i}"]) for i in range(50)]
+    rows = [" ".join([*map(str, range(100)), f"end{i}"]) for i in range(50)]
     found = similar_sets.similar_groups(texts(spark, rows), width=3, percent=90, bands=48, rows=10)
     assert {r.component_id for r in found.collect()} == {0}
 

@@ -18,25 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: int = 0) -> DataFrame:
     """Read one source table with its declared schema.
 
     Parquet splits at row-group boundaries, so a table stored as a few large
     row groups scans in a few tasks, and the text parsing every query starts
-    with would run there.  With ``spread`` such a scan is redistributed over
-    the cluster's default parallelism first; a table stored as many files
-    (the usual layout at scale) is left as it is.
+    with would run there.  ``spread`` redistributes the rows over so many
+    partitions first; a table stored as many files (the usual layout at scale)
+    doesn't need it.
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
-    if spread:
-        want = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
-    return df
+    return df.repartition(spread) if spread else df
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,7 +1,8 @@
 """Score texts by how well each word follows from the words on both its sides.
 
 A small network reads the two words before and the two after a masked word and
-gives the probability of every class of words.  The sum of the logarithms over
+gives the probability of its class of words: that of a group of classes times
+that of the class within the group, so no word needs all classes.  The sum of the logarithms over
 all words of a text is its pseudo-log-likelihood: low for scrambled, repeated
 or foreign text.
 
@@ -23,7 +24,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from roadlens.llm import tables, words
 
 #: The commonest words have a class each; all others share classes by their last two letters.
-COMMON, ENDINGS = 384, 127
+COMMON, ENDINGS = 385, 127
+
+#: All classes fall into groups of equal size.
+GROUPS, MEMBERS = 32, (COMMON + ENDINGS) // 32
 
 #: The class of what lies beyond a text's ends.
 OUTSIDE = COMMON + ENDINGS
@@ -56,51 +60,75 @@ def word_classes(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> t
     return padded, place
 
 
+def log_softmax(score: np.ndarray) -> np.ndarray:
+    score = score - score.max(1, keepdims=True)
+    return score - np.log(np.exp(score).sum(1, keepdims=True))
+
+
+def rows_by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, with its rows."""
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS))
+    for one, rows in enumerate(np.split(np.argsort(group, kind="stable"), ends[:-1])):
+        if len(rows):
+            yield one, rows
+
+
 class Network:
-    """Embeddings of the words around, one hidden layer, and a softmax over the classes."""
+    """Embeddings of the words around, one hidden layer, a softmax over groups and one over each group's classes."""
 
-    SHAPES = ((OUTSIDE + 1, EMBEDDED), (len(AROUND) * EMBEDDED, HIDDEN), (HIDDEN,), (HIDDEN, OUTSIDE), (OUTSIDE,))
+    SHAPES = ((OUTSIDE + 1, EMBEDDED), (len(AROUND) * EMBEDDED, HIDDEN), (HIDDEN,),
+              (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, MEMBERS), (GROUPS, MEMBERS))
 
     def __init__(self, values: np.ndarray | None = None, seed: int = 5):
         sizes = [int(np.prod(s)) for s in self.SHAPES]
         if values is None:
             random = np.random.default_rng(seed)
-            values = np.concatenate([random.normal(0, 0.3 if len(s) == 2 else 0, n) for s, n in zip(self.SHAPES, sizes)])
+            values = np.concatenate([random.normal(0, 0.3, n) for n in sizes])
         self.values = values.astype(np.float32)
         parts = np.split(self.values, np.cumsum(sizes)[:-1])
-        self.embedding, self.inner, self.inner_bias, self.outer, self.outer_bias = (
+        (self.embedding, self.inner, self.inner_bias, self.group, self.group_bias, self.member, self.member_bias) = (
             part.reshape(shape) for part, shape in zip(parts, self.SHAPES))  # views: changing them changes values
 
     def forward(self, padded: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
         around = padded[place[:, None] + np.array(AROUND)]
         read = self.embedding[around].reshape(len(place), -1)
         hidden = np.tanh(read @ self.inner + self.inner_bias)
-        score = hidden @ self.outer + self.outer_bias
-        score -= score.max(1, keepdims=True)
-        return around, read, hidden, score
+        return around, read, hidden, log_softmax(hidden @ self.group + self.group_bias)
 
     def log_probability(self, padded: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, given the words around it."""
         out = np.empty(len(place))
         for first in range(0, len(place), BATCH):
             part = place[first:first + BATCH]
-            score = self.forward(padded, part)[-1]
-            out[first:first + BATCH] = score[np.arange(len(part)), padded[part]] - np.log(np.exp(score).sum(1))
+            group, member = np.divmod(padded[part], MEMBERS)
+            *_, hidden, by_group = self.forward(padded, part)
+            out[first:first + BATCH] = by_group[np.arange(len(part)), group]
+            for one, rows in rows_by_group(group):
+                within = log_softmax(hidden[rows] @ self.member[one] + self.member_bias[one])
+                out[first + rows] += within[np.arange(len(rows)), member[rows]]
         return out
 
     def learn(self, padded: np.ndarray, place: np.ndarray, squares: "Network", rate: float = 0.1) -> None:
         """One step towards the masked words' classes; ``squares`` holds the sums of squared slopes so far."""
-        around, read, hidden, score = self.forward(padded, place)
-        slope = np.exp(score)
-        slope /= slope.sum(1, keepdims=True)
-        slope[np.arange(len(place)), padded[place]] -= 1
-        slope /= len(place)
-        back = (slope @ self.outer.T) * (1 - hidden**2)
+        group, member = np.divmod(padded[place], MEMBERS)
+        around, read, hidden, by_group = self.forward(padded, place)
+        slopes = Network(np.zeros(len(self.values)))
+        slope = np.exp(by_group)
+        slope[np.arange(len(place)), group] -= 1
+        slopes.group[:], slopes.group_bias[:] = hidden.T @ slope, slope.sum(0)
+        back = slope @ self.group.T
+        for one, rows in rows_by_group(group):
+            slope = np.exp(log_softmax(hidden[rows] @ self.member[one] + self.member_bias[one]))
+            slope[np.arange(len(rows)), member[rows]] -= 1
+            slopes.member[one], slopes.member_bias[one] = hidden[rows].T @ slope, slope.sum(0)
+            back[rows] += slope @ self.member[one].T
+        back *= 1 - hidden**2
+        slopes.inner[:], slopes.inner_bias[:] = read.T @ back, back.sum(0)
         down = (back @ self.inner.T).reshape(-1, EMBEDDED)
-        embedding = np.stack([np.bincount(around.ravel(), d, OUTSIDE + 1) for d in down.T], 1)
-        slopes = np.concatenate([x.ravel() for x in (embedding, read.T @ back, back.sum(0), hidden.T @ slope, slope.sum(0))])
-        squares.values += slopes.astype(np.float32)**2
-        self.values -= rate * slopes.astype(np.float32) / np.sqrt(squares.values + 1e-8)
+        slopes.embedding[:] = np.stack([np.bincount(around.ravel(), d, OUTSIDE + 1) for d in down.T], 1)
+        mean = slopes.values / len(place)
+        squares.values += mean**2
+        self.values -= rate * mean / np.sqrt(squares.values + 1e-8)
 
 
 def common_words(df: DataFrame, text: str) -> np.ndarray:

@@ -42,7 +42,7 @@ MASKED = 16
 
 ROUNDS = 3
 
-BATCH = 4096
+BATCH = 8192
 
 
 def word_classes(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

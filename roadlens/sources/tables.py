@@ -18,6 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """A pattern that only this table's path matches.
+
+    A stream takes a folder by its path but a single file only by a pattern,
+    so this reads a table stored either way.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: int = 0) -> DataFrame:
     """Read one source table with its declared schema.
 

@@ -34,19 +34,6 @@ def geojson_coordinates(text: Column | str) -> Column:
     return F.when(canonical, fast).otherwise(slow)
 
 
-def geojson_lon_lat(text: Column | str) -> tuple[Column, Column]:
-    """(lon, lat) of a GeoJSON text whose ``coordinates`` hold exactly two numbers.
-
-    The ``type`` member is ignored.  NULL, malformed text, WKT, nested arrays or
-    any other length give NULL for both.
-    """
-    coords = geojson_coordinates(text)
-    ok = F.size(coords) == 2
-    return (
-        F.when(ok, F.element_at(coords, 1)),
-        F.when(ok, F.element_at(coords, 2)),
-    )
-
 
 def round_half_even(c: Column | str, digits: int = 3) -> Column:
     """Round to ``digits`` decimals, exact halves to even (as NumPy does)."""

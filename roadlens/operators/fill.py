@@ -17,18 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 _B = "_fill_bucket"
 
 
-def quantile_buckets(df: DataFrame, col: str, buckets: int, rel_error: float = 0.001,
-                     boundaries_from: DataFrame | None = None) -> DataFrame:
+def quantile_buckets(df: DataFrame, col: str, buckets: int, rel_error: float = 0.001) -> DataFrame:
     """Add ``_fill_bucket``: the range of ``col`` (numeric) among ``buckets``
-    roughly equal ranges found by approximate quantiles of ``col`` in
-    ``boundaries_from`` (default ``df``; a cheaper source of the same values
-    avoids computing ``df`` twice).
+    roughly equal ranges found by approximate quantiles, which reads ``df`` once.
 
     Only the bucket boundaries (``buckets`` numbers) reach the driver.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    source = boundaries_from if boundaries_from is not None else df
-    cuts = sorted(set(source.stat.approxQuantile(col, probs, rel_error)))
+    cuts = sorted(set(df.stat.approxQuantile(col, probs, rel_error))) or [0.0]  # without rows, any boundary will do
     splits = [float("-inf")] + cuts + [float("inf")]
     tmp = "_fill_key"
     with_key = df.withColumn(tmp, F.coalesce(F.col(col).cast("double"), F.lit(float("-inf"))))

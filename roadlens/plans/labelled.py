@@ -14,6 +14,7 @@ from roadlens.operators.ranking import stable_row_ids
 from roadlens.plans import inputs
 from roadlens.plans.congestion import CONGESTION_COLUMNS, congestion_dataset
 from roadlens.plans.counts import lower_median
+from roadlens.session import stored
 from roadlens.plans.congestion import CONGESTION_DATASET_SQL
 
 
@@ -24,7 +25,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with their ``split`` (train, eval, test)."""
-    return split_rows_by_class(labelled_rows(spark, data_dir))
+    return split_rows_by_class(stored(labelled_rows(spark, data_dir)))
 
 
 def congestion_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

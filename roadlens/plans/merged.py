@@ -18,6 +18,7 @@ from roadlens.functions import temporal as T
 from roadlens.operators.fill import forward_fill, quantile_buckets
 from roadlens.operators.standardise import with_count_clock, with_geojson_point
 from roadlens.plans.standardised import STUDY_END, STUDY_START, in_study_range
+from roadlens.session import stored
 from roadlens.sources import read_table
 from roadlens.sources.sinks import write_table
 from roadlens.plans.standard_sql import (
@@ -103,12 +104,10 @@ def joined_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table, gaps filled from the last earlier row in the order
     (count_id, grid_id, station_id, ksi_id, collision_id), nulls first."""
-    rows = joined_unfilled(spark, data_dir)
-    # Buckets follow count_id, the leading order column; their boundaries come
-    # from the counts table alone, so the join is not run to find them.
-    counts_ids = read_table(spark, data_dir, "tmc_counts").select("count_id")
+    rows = stored(joined_unfilled(spark, data_dir))
+    # Buckets follow count_id, the leading order column.
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = quantile_buckets(rows, "count_id", buckets, boundaries_from=counts_ids)
+    rows = quantile_buckets(rows, "count_id", buckets)
     filled = forward_fill(rows, VALUES, ORDER + TIE_BREAK)
     return filled.select(*MERGED_COLUMNS)
 
@@ -116,7 +115,7 @@ def merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_dataset_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows (with count_id), gaps filled only from earlier rows of
     the same rounded position, ordered by hour then the source ids."""
-    rows = joined_unfilled(spark, data_dir)
+    rows = stored(joined_unfilled(spark, data_dir))
     order = ["datetime_hour", *ORDER, "location_name"]
     # Day buckets inside each place: a busy site is spread over many tasks.
     day = F.datediff(F.col("datetime_hour").cast("date"), F.lit("1970-01-01").cast("date"))
@@ -134,10 +133,10 @@ def collisions_at_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hour and rounded position (no date filter).  Collisions are aggregated by
     key before the join, so nothing multiplies."""
     src = merged_sources(spark, data_dir, start=None, end=None)
-    # A revised count may carry another key; the latest load (then the
-    # greater volume) decides, so every count_id gives one row.
+    # A revised count may carry another key; the latest load (then the greater
+    # volume, then the greater key) decides, so every count_id gives one row.
     counts = src["counts"].na.drop(subset=KEYS).groupBy("count_id").agg(
-        F.max_by(F.struct(*KEYS), F.struct("loaded_at", "total_traffic_volume")).alias("_k")
+        F.max_by(F.struct(*KEYS), F.struct("loaded_at", "total_traffic_volume", *KEYS)).alias("_k")
     ).select("count_id", *[F.col("_k." + k).alias(k) for k in KEYS])
     ksi = src["ksi"].na.drop(subset=KEYS).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("ksi_persons"), F.count_distinct("accnum").alias("ksi_collisions"),
@@ -227,9 +226,9 @@ MERGED_DATASET_BY_SITE_SQL = _merged_ctes(True) + _MERGED_JOIN + _fill_sql(
 
 COLLISIONS_AT_COUNTS_SQL = _merged_ctes(False) + """,
 cc AS (SELECT count_id,
-              arg_max(datetime_hour, (loaded_at, total_traffic_volume)) AS datetime_hour,
-              arg_max(lat_round, (loaded_at, total_traffic_volume)) AS lat_round,
-              arg_max(lon_round, (loaded_at, total_traffic_volume)) AS lon_round
+              arg_max(datetime_hour, (loaded_at, total_traffic_volume, datetime_hour, lat_round, lon_round)) AS datetime_hour,
+              arg_max(lat_round, (loaded_at, total_traffic_volume, datetime_hour, lat_round, lon_round)) AS lat_round,
+              arg_max(lon_round, (loaded_at, total_traffic_volume, datetime_hour, lat_round, lon_round)) AS lon_round
        FROM c WHERE datetime_hour IS NOT NULL AND lat_round IS NOT NULL AND lon_round IS NOT NULL
        GROUP BY count_id),
 kk AS (SELECT datetime_hour, lat_round, lon_round, count(*) AS n, count(DISTINCT accnum) AS a FROM k

@@ -2,6 +2,7 @@ from pyspark.sql import Window, functions as F
 
 from roadlens.operators.fill import forward_fill, quantile_buckets
 from roadlens.plans import merged as M
+from roadlens.sources import read_table
 from tests.conftest import assert_same_rows
 
 
@@ -21,6 +22,13 @@ def test_merged_columns(spark, small_dir):
     assert M.merged_dataset(spark, small_dir).columns == M.MERGED_COLUMNS
 
 
+def test_merged_dataset_without_counts_is_empty(spark, small_dir, tmp_path):
+    for name in ("tmc_counts", "era5_hourly", "station_hourly", "ksi_persons", "police_collisions"):
+        rows = read_table(spark, small_dir, name)
+        (rows.limit(0) if name == "tmc_counts" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert M.merged_dataset(spark, str(tmp_path)).count() == 0
+
+
 def test_forward_fill_small_case(spark):
     df = spark.createDataFrame([(1, None), (2, 1), (3, None), (4, None), (5, 2)], "k long, v long")
     got = forward_fill(df, ["v"], ["k"], bucket=F.floor(F.col("k") / 2)).orderBy("k").collect()

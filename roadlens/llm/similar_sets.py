@@ -26,8 +26,12 @@ from roadlens.llm.components import connected_components
 #: Documents in a block, on average: what one task compares at a time.
 BLOCK_ROWS = 2_048
 
-#: DivideSkip's weight of list length in the number of lists taken as long.
-LONG_LISTS = 0.0085
+#: DivideSkip's weight of list length in the number of lists taken as long.  A search in
+#: 1,300 near copies took 6.0 s at 0.0085, 2.6 s at 0.3 and 1.7 s at 2.
+LONG_LISTS = 0.5
+
+#: Places in long lists that are looked up at a time.
+PROBES = 1 << 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -71,6 +75,7 @@ class InvertedLists:
         self.lists = np.repeat(np.arange(len(members)), self.sizes)[order]
         self.shingles, self.first = np.unique(held[order], return_index=True)
         self.first = np.append(self.first, len(held))
+        self.entries = np.repeat(np.arange(len(self.shingles)), np.diff(self.first)) * len(members) + self.lists
 
     def search(self, shingles: np.ndarray, percent: int) -> np.ndarray:
         """Members whose similarity to a set is ``percent`` or more."""
@@ -88,15 +93,15 @@ class InvertedLists:
         first, length = self.first[short], self.first[short + 1] - self.first[short]
         ends = np.cumsum(length)
         merged = self.lists[np.repeat(first - ends + length, length) + np.arange(ends[-1])]
-        near, count = np.unique(merged, return_counts=True)
-        near, count = near[count >= needed - n_long], count[count >= needed - n_long]
-        for i, one in enumerate(long.tolist()):
-            if not len(near):
-                break
-            list_ = self.lists[self.first[one]:self.first[one + 1]]
-            place = np.minimum(np.searchsorted(list_, near), len(list_) - 1)
-            count = count + (list_[place] == near)
-            hopeful = count + len(long) - 1 - i >= needed
+        count = np.bincount(merged, minlength=len(self.members))
+        near = np.flatnonzero(count >= needed - n_long)
+        count, long = count[near], np.sort(long)
+        while len(long) and len(near):
+            probed, long = np.split(long, [max(1, PROBES // len(near))])
+            wanted = (probed[:, None] * len(self.members) + near).ravel()
+            place = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            count = count + (self.entries[place] == wanted).reshape(len(probed), -1).sum(0)
+            hopeful = count + len(long) >= needed
             near, count = near[hopeful], count[hopeful]
         return self.members[near[100 * count >= percent * (len(shingles) + self.sizes[near] - count)]]
 

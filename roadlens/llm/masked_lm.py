@@ -2,24 +2,26 @@
 
 A small network reads the two words before and the two after a masked word and
 gives the probability of its class of words: that of a group of classes times
-that of the class within the group, so no word needs all classes.  The sum of the logarithms over
-all words of a text is its pseudo-log-likelihood: low for scrambled, repeated
-or foreign text.
+that of the class within the group, so no word needs all classes.  The word's
+share of its class, from counts of every word of the table, makes this the
+probability of the word itself.  The sum of the logarithms over all words of a
+text is its pseudo-log-likelihood: low for scrambled, repeated or foreign text.
 
 Vocabulary and training cover the whole table.  In each round every partition
 improves the network on masked words of all its texts, and Spark averages the
-results, so only the network itself, which has a fixed size, reaches the
-driver.
+results.  Only the network and the classes' totals, which have a fixed size,
+reach the driver; the vocabulary stays in a Spark table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from roadlens.llm import tables, words
 
@@ -45,19 +47,24 @@ ROUNDS = 3
 BATCH = 8192
 
 
-def word_classes(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word of a block, with two OUTSIDE classes around each text, and the words' places."""
+def endings(data: np.ndarray, found: words.Words) -> np.ndarray:
+    """The class that each word has unless it is a common one."""
+    last = data[found.end - 1].astype(np.int64) * 256 + data[np.maximum(found.end - 2, found.start)]
+    return COMMON + last % ENDINGS
+
+
+def word_classes(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, words.Words]:
+    """The class of each word of a block, with two OUTSIDE classes around each text, the words' places, and the words."""
     data = words.LOWER[data]
     found = words.split(data, offsets, words.LETTERS[data])
-    last = data[found.end - 1].astype(np.int64) * 256 + data[np.maximum(found.end - 2, found.start)]
-    classes = COMMON + last % ENDINGS
+    classes = endings(data, found)
     if len(common):
         at = np.minimum(np.searchsorted(common, found.hash), len(common) - 1)
         classes = np.where(common[at] == found.hash, at, classes)
     place = np.arange(len(classes)) + 2 + 2 * np.repeat(np.arange(len(offsets) - 1), np.diff(found.before))
     padded = np.full(len(classes) + 2 * len(offsets), OUTSIDE, np.int64)
     padded[place] = classes
-    return padded, place
+    return padded, place, found
 
 
 def log_softmax(score: np.ndarray) -> np.ndarray:
@@ -131,24 +138,47 @@ class Network:
         self.values -= rate * mean / np.sqrt(squares.values + 1e-8)
 
 
-def common_words(df: DataFrame, text: str) -> np.ndarray:
-    """Sorted hashes of the commonest words of the whole table, each counted in all texts."""
+@dataclass
+class Model:
+    """``common`` (sorted hashes), the network, and how often each word of a shared class occurs.
+
+    ``counts`` has a row for each such word: ``word``, its hash, and ``n``.
+    ``totals[c]`` is the sum of ``n`` over the words of class ``c``.
+    """
+
+    common: np.ndarray
+    network: Network
+    counts: DataFrame
+    totals: np.ndarray
+    n_words: int
+
+
+def vocabulary(df: DataFrame, text: str) -> tuple[np.ndarray, DataFrame, np.ndarray, int]:
+    """The common words, the table of all others, their number in each class, and the table's rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in words.blocks(batch.column(0)):
                 data = words.LOWER[data]
-                value, n = np.unique(words.split(data, offsets, words.LETTERS[data]).hash, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], names=["word", "n"])
+                found = words.split(data, offsets, words.LETTERS[data])
+                value, first, n = np.unique(found.hash, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(value.view(np.int64)), pa.array(endings(data, found)[first]), pa.array(n)], names=["word", "class", "n"])
 
-    counts = df.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
-    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+    counts = df.select(text).mapInArrow(count, "word long, class long, n long").groupBy("word").agg(
+        F.min("class").alias("class"), F.sum("n").alias("n"))
+    counts = tables.keep(counts, "vocabulary")
+    top = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+    others, totals, n_words = counts.where(~F.col("word").isin(top)), np.zeros(OUTSIDE), 0
+    for r in others.groupBy("class").agg(F.sum("n").alias("total"), F.count("word").alias("n_words")).collect():
+        totals[r["class"]] = r["total"]
+        n_words += r["n_words"]
+    return np.sort(np.array(top, np.int64).view(np.uint64)), others.select("word", "n"), totals, n_words
 
 
-def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[np.ndarray, Network]:
-    """The common words and the network, learned from all texts."""
-    common, network = common_words(df, text), Network()
+def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Model:
+    """The vocabulary and the network, learned from all texts."""
+    (common, counts, totals, n_words), network = vocabulary(df, text), Network()
 
     def improve(start: np.ndarray, turn: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +193,7 @@ def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[np.n
 
             for batch in batches:
                 for _, data, offsets in words.blocks(batch.column(0), 1 << 17):
-                    padded, place = word_classes(data, offsets, common)
+                    padded, place, _ = word_classes(data, offsets, common)
                     masked = place[words.mix(place.astype(np.uint64) + np.uint64(turn << 40)) % np.uint64(MASKED) == 0]
                     waiting.append((padded, masked))
                     n_waiting += len(masked)
@@ -187,34 +217,47 @@ def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[np.n
         values = np.empty(len(network.values))
         values[mean["i"].to_numpy()] = mean["value"].to_numpy()
         network = Network(values)
-    return common, network
+    return Model(common, network, counts, totals, n_words)
 
 
-def score(df: DataFrame, model: tuple[np.ndarray, Network], keep: list[str | Column], text: str = "text") -> DataFrame:
+def score(df: DataFrame, model: Model, keep: list[str | Column], text: str = "text") -> DataFrame:
     """The columns ``keep`` with ``n_words``, ``log_likelihood`` (a sum) and ``per_word`` (its mean).
 
-    A text without letters has no words, a sum of 0 and no mean.
+    A text without letters has no words, a sum of 0 and no mean.  Each shared
+    class leaves one occurrence for words that the model hasn't seen, and takes
+    these to be as many as those it has.
     """
-    schema = StructType([*df.select(*keep).schema.fields, StructField("n_words", LongType()),
-                         StructField("log_likelihood", DoubleType()), StructField("per_word", DoubleType())])
-    common, values = model[0], model[1].values
+    kept = df.select(*keep).schema.fields
+    schema = StructType([*kept, StructField("n_words", LongType()), StructField("log_likelihood", DoubleType()),
+                         StructField("_others", ArrayType(LongType()))])
+    common, values, all_of_class = model.common, model.network.values, np.log(model.totals + 1)
+    all_of_class[:COMMON] = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(values)
         for batch in batches:
             *columns, texts = batch.columns
             for first, data, offsets in words.blocks(texts):
-                padded, place = word_classes(data, offsets, common)
-                n = len(offsets) - 1
-                # Each text has two classes more than words, and two stand before the first.
-                owner = np.cumsum(padded == OUTSIDE)[place] // 2 - 1
-                n_words = np.bincount(owner, minlength=n)
-                total = np.bincount(owner, network.log_probability(padded, place), n).astype(float)
+                padded, place, found = word_classes(data, offsets, common)
+                n, classes = len(offsets) - 1, padded[place]
+                owner = np.repeat(np.arange(n), np.diff(found.before))
+                total = np.bincount(owner, network.log_probability(padded, place) - all_of_class[classes], n).astype(float)
+                other = classes >= COMMON
+                starts = np.append(0, np.cumsum(other))[found.before].astype(np.int32)
+                others = pa.ListArray.from_arrays(pa.array(starts), pa.array(found.hash[other].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(first, n) for c in columns), pa.array(n_words), pa.array(total),
-                     pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)], names=schema.names)
-
-    return df.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)
+                    [*(c.slice(first, n) for c in columns), pa.array(np.diff(found.before)), pa.array(total), others], names=schema.names)
+
+    # Row numbers hold only once they are stored.
+    rows = df.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
+    rows = tables.keep(rows, "class-scores")
+    unseen = F.lit(-float(np.log(model.n_words + 1)))
+    others = rows.select("_row", F.explode("_others").alias("word")).join(model.counts.hint("shuffle_hash"), "word", "left")
+    within = others.groupBy("_row").agg(F.sum(F.coalesce(F.ln("n"), unseen)).alias("_within"))
+    total = F.col("log_likelihood") + F.coalesce("_within", F.lit(0.0))
+    return rows.join(within.hint("shuffle_hash"), "_row", "left").select(
+        *(F.col(f"`{f.name}`") for f in kept), "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,15 @@ def test_masked_network_prefers_the_order_it_has_seen(spark):
     assert found[2].n_words == 0 and found[3].per_word is None
 
 
+def test_each_word_has_a_probability_of_its_own(spark):
+    """All three words in question are made up, and end alike."""
+    usual = ["".join(x) for x in itertools.product("abcdefgh", repeat=3)]
+    model = masked_lm.train(texts(spark, [" ".join(usual)] * 9 + ["aaa aab seldomka aac"] * 3 + ["aaa aab oncerka aac"]))
+    rows = [f"aaa aab {word} aac" for word in ("seldomka", "oncerka", "neverka")]
+    found = {r.doc_id: r.log_likelihood for r in masked_lm.score(texts(spark, rows), model, ["doc_id"]).collect()}
+    assert found[0] - found[1] == pytest.approx(np.log(3)) and found[1] > found[2]
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     calls = spark.createDataFrame([
         (1, 1, "b", "add", '{"y": {"$result": "a"}, "x": 1}'), (1, 1, "a", "add", '{"x":2}'), (1, 1, "a", "add", '{"x":2}'),

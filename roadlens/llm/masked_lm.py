@@ -7,9 +7,9 @@ share of its class, from counts of every word of the table, makes this the
 probability of the word itself.  The sum of the logarithms over all words of a
 text is its pseudo-log-likelihood: low for scrambled, repeated or foreign text.
 
-Vocabulary and training cover the whole table.  In each round every partition
-improves the network on masked words of all its texts, and Spark averages the
-results.  Only the network and the classes' totals, which have a fixed size,
+Vocabulary and training cover the whole table.  Every word is masked in one
+round.  In each round every partition improves the network on the words masked
+in it, and Spark averages the results.  Only the network and the classes' totals, which have a fixed size,
 reach the driver; the vocabulary stays in a Spark table.
 """
 
@@ -39,9 +39,7 @@ AROUND = (-2, -1, 1, 2)
 
 EMBEDDED, HIDDEN = 12, 24
 
-#: In each round, one word in so many is masked for training.
-MASKED = 16
-
+#: Each word is masked for training in one of so many rounds.
 ROUNDS = 3
 
 BATCH = 8192
@@ -67,6 +65,12 @@ def word_classes(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> t
     return padded, place, found
 
 
+def round_of(found: words.Words, rounds: int) -> np.ndarray:
+    """The round in which each word is masked, by its hash and its place in its text, wherever the text stands."""
+    place = np.arange(len(found.hash)) - np.repeat(found.before[:-1], np.diff(found.before))
+    return words.mix(found.hash + place.astype(np.uint64)) % np.uint64(rounds)
+
+
 def log_softmax(score: np.ndarray) -> np.ndarray:
     score = score - score.max(1, keepdims=True)
     return score - np.log(np.exp(score).sum(1, keepdims=True))
@@ -193,8 +197,8 @@ def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Model:
 
             for batch in batches:
                 for _, data, offsets in words.blocks(batch.column(0), 1 << 17):
-                    padded, place, _ = word_classes(data, offsets, common)
-                    masked = place[words.mix(place.astype(np.uint64) + np.uint64(turn << 40)) % np.uint64(MASKED) == 0]
+                    padded, place, found = word_classes(data, offsets, common)
+                    masked = place[round_of(found, rounds) == turn]
                     waiting.append((padded, masked))
                     n_waiting += len(masked)
                     if n_waiting >= 1024:
@@ -213,7 +217,7 @@ def train(df: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Model:
         improved = df.select(text).mapInArrow(improve(network.values, turn), "i int, value double, n long")
         mean = improved.groupBy("i").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow()
         if not mean.num_rows:
-            break
+            continue
         values = np.empty(len(network.values))
         values[mean["i"].to_numpy()] = mean["value"].to_numpy()
         network = Network(values)

@@ -178,6 +178,11 @@ def test_masked_network_prefers_the_order_it_has_seen(spark):
     assert found[2].n_words == 0 and found[3].per_word is None
 
 
+def test_the_network_learns_from_every_word(spark):
+    for text in ("ka", "lo", "mi"):
+        assert (masked_lm.train(texts(spark, [text])).network.values != masked_lm.Network().values).any()
+
+
 def test_each_word_has_a_probability_of_its_own(spark):
     """All three words in question are made up, and end alike."""
     usual = ["".join(x) for x in itertools.product("abcdefgh", repeat=3)]

@@ -18,12 +18,12 @@ SKETCH_BITS = 12
 SURE = 0.1
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line of ``min_words`` words or more: its document, site, place and two hashes."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row for each line that isn't blank: its document, site, place and two hashes."""
     line = F.trim("_line")
     return (
         docs.select("_id", "_text_hash", "_site", F.posexplode(F.split("_text", "\n")).alias("_place", "_line"))
-        .where(F.size(F.split(line, r"\s+")) >= min_words)
+        .where(F.col("_line").rlike(r"\S"))
         .select("_id", "_text_hash", "_site", "_place",
                 F.xxhash64(F.lit(0), line).alias("_one"), F.xxhash64(F.lit(1), line).alias("_two"))
     )
@@ -42,13 +42,13 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return places.join(decided.select(*line, "_first"), line)
 
 
-def remove_shared_lines(df: DataFrame, min_sites: int = 10, min_words: int = 3, keep_first: bool = True,
+def remove_shared_lines(df: DataFrame, min_sites: int = 10, keep_first: bool = True,
                         doc_id: str = "doc_id", text: str = "text", site: str | Column = "source",
                         removed: str = "n_removed_lines") -> DataFrame:
     """``df`` without the lines that stand on ``min_sites`` sites or more; ``removed`` counts them.
 
-    Lines are compared without white space at their ends, and those of fewer
-    than ``min_words`` words stay.  With ``keep_first`` the line stays at its
+    Lines are compared without white space at their ends, and blank ones stay.
+    Short lines count like long ones, as menu entries are short.  With ``keep_first`` the line stays at its
     first place (in the order of ``doc_id``), so no wording leaves the corpus
     and one copy of a document that many sites carry keeps its text.  Order
     and wording of other lines don't change.  A null text stays null.  A
@@ -58,7 +58,7 @@ def remove_shared_lines(df: DataFrame, min_sites: int = 10, min_words: int = 3,
     site = df[site] if isinstance(site, str) else site
     docs = df.select(F.col(doc_id).alias("_id"), F.xxhash64(F.lit(0), text).alias("_text_hash"),
                      site.cast("string").alias("_site"), F.col(text).alias("_text"))
-    places = shared_lines(_lines(docs, min_words), min_sites)
+    places = shared_lines(_lines(docs), min_sites)
     if keep_first:
         places = places.where(~F.struct("_id", "_text_hash", "_place").eqNullSafe(F.col("_first")))
     gone = places.groupBy("_id", "_text_hash").agg(F.collect_set("_place").alias("_gone"))

@@ -120,10 +120,10 @@ def test_quality_measurements_and_policies(spark):
 
 
 def test_shared_lines_go_but_for_their_first_place(spark):
-    rows = [None, "", *(f"own line number {i}\nall rights are reserved\nof" for i in range(6))]
+    rows = [None, "", *(f"own line number {i}\nall rights are reserved\n\nof" for i in range(6))]
     found = {r.doc_id: r for r in line_dedup.remove_shared_lines(texts(spark, rows), min_sites=3).collect()}
     assert found[0].text is None and found[1].text == "" and found[2].text == rows[2]
-    assert all(found[i].text == f"own line number {i - 2}\nof" and found[i].n_removed_lines == 1 for i in range(3, 8))
+    assert all(found[i].text == f"own line number {i - 2}\n" and found[i].n_removed_lines == 2 for i in range(3, 8))
 
 
 def test_components_and_similar_groups_match_brute_force(spark):

@@ -40,9 +40,16 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
-    groups = similar_sets.similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: one with the least id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids can repeat or be
+    missing.  The numbers hold only once they are stored.
+    """
+    rows = tables.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = tables.keep(similar_sets.similar_groups(rows, doc_id="_row").select("_row", "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    stay = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_first")).select("_first._row")
+    return rows.join(groups.join(stay, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,8 +15,13 @@ LEAST_SHARE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words are mostly in one known language; those without letters go."""
+    """Documents whose words are mostly in one known language; those without letters go.
+
+    If no document says its language, none is known, and all texts with letters stay.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.label(docs, model, [F.struct(*docs.columns).alias("row")], text="text")
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("row.*")
 

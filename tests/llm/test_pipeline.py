@@ -9,3 +9,9 @@ def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = [tuple(r) for r in corpus_pipeline.one_of_similar(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted([(3, one), (None, two), (5, three), (8, None), (None, None)], key=str)
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}

@@ -14,8 +14,11 @@ Spark.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from roadlens.llm import forced_boundaries, places, tables, token_ids
@@ -116,9 +119,9 @@ def plan(rows: DataFrame, window: int, grain: int) -> DataFrame:
     runs = rows.sparkSession.createDataFrame(
         _runs(chosen), "size int, first long, end long, sequence long, slot int")
     # A few runs for each class at most.
-    placed = ranked.join(F.broadcast(runs), (ranked["size"] == runs["size"]) & F.col("_rank").between(F.col("first"), F.col("end") - 1), "left")
-    placed = placed.select("_place", "_row", "n_tokens", "rest", "slot", (F.col("sequence") + F.col("_rank") - F.col("first")).alias("sequence_id"))
-    placed = tables.keep(placed, "placed")
+    here = (ranked["size"] == runs["size"]) & F.col("_rank").between(F.col("first"), F.col("end") - 1)
+    placed = tables.keep(ranked.join(F.broadcast(runs), here, "left").select(
+        "_place", "_row", "n_tokens", "rest", "slot", (F.col("sequence") + F.col("_rank") - F.col("first")).alias("sequence_id")), "placed")
 
     whole = placed.where("slot IS NOT NULL")
     earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,7 +153,8 @@ def end_to_end(rows: DataFrame, window: int) -> DataFrame:
     begins = F.array(*[F.lit(x).cast("long") for x in begins])
 
     def window_of(token: Column) -> Column:
-        return F.when(token < full * window, F.floor(token / window)).otherwise(full - 1 + F.size(F.filter(begins, lambda x: x <= token)))
+        last = full - 1 + F.size(F.filter(begins, lambda x: x <= token))
+        return F.when(token < full * window, F.floor(token / window)).otherwise(last)
 
     def begin(number: Column) -> Column:
         return F.when(number < full, number * window).otherwise(F.get(begins, (number - full).cast("int")))
@@ -163,30 +167,61 @@ def end_to_end(rows: DataFrame, window: int) -> DataFrame:
                       "sequence_id", (first - begin(F.col("sequence_id"))).alias("offset"))
 
 
-def pack(df: DataFrame, window: int = 2048, grain: int = 8, ids: str = "ids") -> DataFrame:
+def pack(df: DataFrame, window: int = 2048, grain: int = 8, ids: str = "ids", width: int = 4) -> DataFrame:
     """Put the tokens of every row into sequences of at most ``window`` tokens.
 
-    ``ids`` has packed unsigned 32-bit numbers.  Returns one row for each
-    piece: the other columns of ``df``, ``doc_tokens``, ``start`` (the row's
-    tokens before the piece), ``length``, ``sequence_id``, ``offset`` (its place
-    there, without gaps from 0) and ``piece`` with the ids.  Columns of ``df``
-    with these names are replaced.  Each token lies in one piece.  Null or
-    empty ids make no piece.  ``grain`` is the width of a length class: a
+    ``ids`` has packed numbers of ``width`` bytes each.  Returns one row for
+    each piece: the other columns of ``df``, ``doc_tokens``, ``start`` (the
+    row's tokens before the piece), ``length``, ``sequence_id``, ``offset`` (its
+    place there, without gaps from 0) and ``piece`` with the ids.  Columns of
+    ``df`` with these names are replaced.  Each token lies in one piece.  Null
+    or empty ids make no piece.  ``grain`` is the width of a length class: a
     sequence of whole documents has less than three times as much padding, and
     all others have none.
     """
     made = ["doc_tokens", "start", "length", "sequence_id", "offset", "piece"]
     row = F.struct(*[c for c in df.columns if c != ids and c not in made] or [F.lit(0).alias("_none")])
-    rows = tables.keep(df.select(row.alias("row"), F.col(ids).alias("ids"), F.expr(f"length(`{ids}`) DIV 4").cast("long").alias("n_tokens"),
-                                 F.monotonically_increasing_id().alias("_row")), "token-ids")
+    rows = tables.keep(df.select(
+        row.alias("row"), F.col(ids).alias("ids"), F.expr(f"length(`{ids}`) DIV {width}").cast("long").alias("n_tokens"),
+        F.monotonically_increasing_id().alias("_row")), "token-ids")
     pieces = plan(rows.where("n_tokens > 0").select("_row", "n_tokens"), window, grain)
-    cut = F.expr("substring(ids, CAST(4 * start + 1 AS INT), CAST(4 * length AS INT))")
-    found = rows.join(pieces, "_row")
-    return found.select("row.*", F.col("n_tokens").alias("doc_tokens"), "start", "length", "sequence_id", "offset", cut.alias("piece"))
+    cut = F.expr(f"substring(ids, CAST({width} * start + 1 AS INT), CAST({width} * length AS INT))")
+    return rows.join(pieces, "_row").select(
+        "row.*", F.col("n_tokens").alias("doc_tokens"), "start", "length", "sequence_id", "offset", cut.alias("piece"))
+
+
+def short_ids(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids``, two bytes each, for a byte-level vocabulary of fewer than 65,536 tokens.
+
+    All ids are stored and dealt anew once, so half the width saves half of that.
+    """
+    encode = token_ids.batch_encoder(tokenizer_path, end_id, forced_boundaries.ByteEncoder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode(batches):
+            key, packed = batch.columns
+            _, offsets, data = packed.buffers()
+            offsets, short = np.frombuffer(offsets, np.int32) // 2, np.frombuffer(data, np.uint32).astype(np.uint16)
+            ids = pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
+            yield pa.RecordBatch.from_arrays([key, ids], names=["doc_id", "ids"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, documents.select("doc_id", F.lit(b"").alias("ids")).schema)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Put ``ids_crc32``, the checksum of 32-bit ids, in place of a ``piece`` of 16-bit ones."""
+    schema = pieces.drop("piece").withColumn("ids_crc32", F.lit(0).cast("long")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, packed = batch.columns
+            found = [crc32(np.frombuffer(ids.as_buffer(), np.uint16).astype("<u4")) for ids in packed]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.int64())], names=schema.names)
+
+    return pieces.mapInArrow(run, schema)
 
 
 def document_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, each ended by id 1, into sequences of at most 2048 tokens."""
-    ids = token_ids.encode(tables.read(spark, data_dir, "documents"), "text", ["doc_id"], token_ids.tokenizer_file("byte_bpe_50k.json"),
-                           end_id=1, kind=forced_boundaries.ByteEncoder)
-    return pack(ids).select("doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    ids = short_ids(tables.read(spark, data_dir, "documents"), token_ids.tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return with_checksums(pack(ids, width=2))

@@ -142,7 +142,12 @@ def largest_products(df: DataFrame, queries: Column, k: int = 5, vec_id: str = "
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    """The five largest inner products of every fiftieth embedding with all others, in steps of 1/256.
+
+    A component that isn't finite becomes null, so its vector takes no part;
+    rounded down, it would be an ordinary number.
+    """
     embeddings = tables.read(spark, data_dir, "embeddings")
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    steps = F.transform("embedding", lambda x: F.when(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256).cast("double")))
     return largest_products(embeddings, F.col("vec_id") % 50 == 0, vector=steps)

@@ -101,6 +101,20 @@ def test_largest_products_match_brute_force(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
+    draw = np.random.default_rng(8)
+    matrix = draw.normal(0, 1, (120, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    odd = [float("nan"), float("inf"), float("-inf"), None]
+    rows += [(200 + i, [1.0, x, 1.0, 1.0]) for i, x in enumerate(odd)] + [(250, [float("nan")] * 4), (300, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    steps, want = np.floor(256 * matrix).astype(int), []
+    for q in range(0, 120, 50):
+        best = sorted((-int(steps[q] @ steps[i]), i) for i in range(120) if i != q)[:5]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, vector_search.embedding_neighbours(spark, str(tmp_path)).collect())) == want
+
+
 def test_quality_measurements_and_policies(spark):
     draw = random.Random(4)
     rows = ODD + [" ".join(draw.choice("abcd") for _ in range(draw.randint(0, 60))) for _ in range(60)] + ["x y\n x\nx y\n\nx y"]

@@ -15,3 +15,13 @@ def test_texts_stay_when_no_language_is_known(spark):
     rows = [(1, "some words", None), (2, "日本", None), (3, "12 !?", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_good_texts_stay_with_all_their_columns(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, good, 7, "x", 9), (2, "few words", 7, "x", 9), (3, None, 7, "x", 9), (4, "same old words " * 40, 7, "x", 9), (5, good, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, failed int, row string, n_words int")
+    found = corpus_pipeline.good_quality(spark, docs, "")
+    assert found.columns == docs.columns and sorted(tuple(r) for r in found.collect()) == [rows[0], rows[4]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct") <= 6

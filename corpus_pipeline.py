@@ -29,11 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the latest quality policy keeps.
 
-    The ledger is stored before the policy reads it: a filter on top of the
-    rules would otherwise be planned into them and evaluate them many times.
+    The bits pass through a generator before the policy reads them: a filter on
+    top of the rules would otherwise be planned into them and evaluate them
+    many times.
     """
-    ledger = tables.keep(quality_rules.ledger(docs).select(*docs.columns, "failed"), "ledger")
-    return ledger.where(quality_rules.keeps("2024-2")).select(*docs.columns)
+    ledger = quality_rules.ledger(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    once = ledger.select("row", F.explode(F.array("failed")).alias("failed"))
+    return once.where(quality_rules.keeps("2024-2")).select("row.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,11 +90,12 @@ def test_train_evaluate_save_reload(spark, small_dir):
     assert scored.filter(~F.col("pred_congestion").isin("High", "Low", "Medium")).count() == 0
 
 
-def test_class_neighbours_are_the_exact_nearest(spark):
+@pytest.mark.parametrize("region_rows", [10, 10_000])
+def test_class_neighbours_are_the_exact_nearest(spark, region_rows):
     import random
 
     from roadlens.ml.features import CATEGORICAL, NUMERIC
-    from roadlens.ml.smote import class_neighbours
+    from roadlens.ml.neighbours import nearest_rows
 
     # Made-up encoded rows: two classes, few categories (so blocks share
     # values), some missing categories, repeated points for ties.
@@ -110,7 +111,7 @@ def test_class_neighbours_are_the_exact_nearest(spark):
     k = 5
     seeds = rows.withColumn("_k", F.lit(k)).select("_y", "_id", "_k", *cols[2:])
     got = {}
-    for r in class_neighbours(seeds, rows, salts=3).collect():
+    for r in nearest_rows(seeds, rows, cols[2:2 + len(NUMERIC)], cols[2 + len(NUMERIC):], region_rows=region_rows).collect():
         got.setdefault(r["_sid"], []).append(round(r["_d2"], 9))
 
     def d2(a, b):

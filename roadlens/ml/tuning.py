@@ -5,12 +5,17 @@ the first m trees of a longer ensemble are exactly the ensemble trained with
 m trees.  So each (depth, step, fold) is fitted once with the largest tree
 count, and every smaller count in the grid is scored from a prefix of its
 trees.  Fits for different settings and folds run as concurrent Spark jobs.
+
+A long search can keep its scores: one row per setting and fold, tied to the
+content of the training rows.  Called again with the same folder, it fits only
+what has no score yet; other rows, folds or seeds start afresh.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
@@ -93,37 +98,70 @@ def _classification_fold(rows: DataFrame, fold: int, depth: int, step: float, cu
     return {m: row[str(m)] for m in cuts}
 
 
+SCORES = "rows_digest string, kind string, seed int, folds int, fold int, max_depth int, trees int, step double, score double"
+
+
+def rows_digest(rows: DataFrame) -> str:
+    """The number of rows and two sums of their hashes, which together stand for their content in any order."""
+    hashed = rows.select(*[F.xxhash64(F.lit(salt), *sorted(rows.columns)).cast("decimal(38,0)").alias(f"h{salt}") for salt in (1, 2)])
+    return "-".join(map(str, hashed.agg(F.count(F.lit(1)), F.sum("h1"), F.sum("h2")).first()))
+
+
+def _known_scores(spark: SparkSession, path: str, search: tuple) -> dict[tuple[int, int, int, float], float]:
+    """Scores that an earlier call of the same search has left, by fold and setting."""
+    try:
+        kept = spark.read.schema(SCORES).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {(r.fold, r.max_depth, r.trees, r.step): r.score for r in kept.collect() if (r.rows_digest, r.kind, r.seed, r.folds) == search}
+
+
 def cross_validate(spark: SparkSession, rows: DataFrame, kind: str, settings: list[tuple[int, int, float]],
-                   folds: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
+                   folds: int = 3, seed: int = 42, parallelism: int = 4, scores: str | None = None) -> DataFrame:
     """Mean cross-validated score of every setting.
 
     ``rows`` are training rows with a ``fold`` column.  ``kind`` is
     ``"regression"`` (mean absolute error in vehicles, lower is better) or
     ``"classification"`` (accuracy, higher is better).  Returns one row per
     setting with ``best`` marking the winner (ties: fewer trees, then smaller
-    depth, then smaller step).
+    depth, then smaller step).  ``scores`` names a folder where finished scores
+    are kept and looked up; without it, every setting is fitted.
     """
-    by_pair: dict[tuple[int, float], list[int]] = {}
-    for d, t, s in settings:
-        by_pair.setdefault((d, s), []).append(t)
-    jobs = [(f, d, s, sorted(ts)) for f in range(folds) for (d, s), ts in sorted(by_pair.items())]
+    search = (rows_digest(rows), kind, seed, folds) if scores else ()
+    found = _known_scores(spark, scores, search) if scores else {}
+    missing: dict[tuple[int, int, float], list[int]] = {}
+    for f in range(folds):
+        for d, t, s in sorted(settings):
+            if (f, d, t, s) not in found:
+                missing.setdefault((f, d, s), []).append(t)
     fold_fn = _regression_fold if kind == "regression" else _classification_fold
     cache: dict = {}
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        list(pool.map(lambda f: _prepared(rows, kind, f, cache), range(folds)))
-
-    def run(job):
-        f, d, s, cuts = job
-        return f, d, s, fold_fn(rows, f, d, s, cuts, seed, cache)
+        list(pool.map(lambda f: _prepared(rows, kind, f, cache), sorted({f for f, _, _ in missing})))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    scores: dict[tuple[int, int, float], list[float]] = {}
-    for f, d, s, by_cut in results:
-        for t, v in by_cut.items():
-            scores.setdefault((d, t, s), []).append(v)
+        jobs = {pool.submit(fold_fn, rows, f, d, s, cuts, seed, cache): (f, d, s) for (f, d, s), cuts in missing.items()}
+        failed = None
+        for job in as_completed(jobs):
+            if job.cancelled():
+                continue
+            if job.exception():  # start no more, but keep what is finished
+                failed = failed or job.exception()
+                for other in jobs:
+                    other.cancel()
+                continue
+            f, d, s = jobs[job]
+            new = {(f, d, t, s): score for t, score in job.result().items()}
+            found |= new
+            if scores:
+                spark.createDataFrame([(*search, *key, float(score)) for key, score in new.items()], SCORES).coalesce(
+                    1).write.mode("append").parquet(scores)
+    if failed:
+        raise failed
+    means = {(d, t, s): sum(found[f, d, t, s] for f in range(folds)) / folds for d, t, s in settings}
     metric = "mean_mae" if kind == "regression" else "mean_accuracy"
-    means = {k: sum(v) / len(v) for k, v in scores.items()}
     sign = 1.0 if kind == "regression" else -1.0
     winner = min(means, key=lambda k: (sign * means[k], k[1], k[0], k[2]))
     schema = StructType([
@@ -137,5 +175,3 @@ def cross_validate(spark: SparkSession, rows: DataFrame, kind: str, settings: li
 def best_setting(results: DataFrame) -> tuple[int, int, float]:
     row = results.filter(F.col("best")).collect()[0]
     return int(row["max_depth"]), int(row["trees"]), float(row["step"])
-
-

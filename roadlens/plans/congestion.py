@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadlens.functions import labels as L
 from roadlens.functions import temporal as T
 from roadlens.operators.nearest import candidate_pairs, nearest_point
+from roadlens.operators import standardise as ST
 from roadlens.plans import inputs
-from roadlens.sources.sinks import write_table
+from roadlens.sources.sinks import write_csv, write_table
+from roadlens.sources.tables import read_csv_table
 from roadlens.plans.standard_sql import (
     STD_COUNTS, STD_ERA5, haversine_sql, level_sql, weather_summary_sql, with_ctes,
 )
@@ -88,6 +90,15 @@ def write_congestion_dataset(df: DataFrame, path: str) -> None:
     write_table(df.orderBy(F.asc_nulls_last("timestamp")), path)
 
 
+def congestion_csv(spark: SparkSession, counts_path: str, era5_path: str, out_path: str) -> DataFrame:
+    """Build the labelled table from CSV extracts of counts and grid weather,
+    publish it as CSV at ``out_path``, and return the published rows."""
+    counts = ST.standardise_counts(read_csv_table(spark, counts_path, "tmc_counts"))
+    rows = build_congestion_dataset(counts, ST.standardise_era5(read_csv_table(spark, era5_path, "era5_hourly")))
+    write_csv(rows, out_path)
+    return read_csv_table(spark, out_path, rows.schema)
+
+
 def nearest_weather_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each count row, the nearest same-hour grid point within 2 km."""
     counts = inputs.counts(spark, data_dir).select("count_id", "timestamp", "lat", "lon")

@@ -10,9 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadlens.sources.schemas import SCHEMAS
 
+#: CSV as other tools write it: quotes inside a value are doubled, and backslashes are ordinary characters.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -48,17 +56,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a headed CSV extract.
+def read_csv_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read headed CSV, one file or a folder of them, without changing a value.
 
-    Embedded GeoJSON in these extracts doubles its quotes, hence ``escape='"'``.
-    With a known table name the declared schema is used; otherwise types are
-    inferred, which costs an extra pass over the file.
+    ``schema`` is a declared schema or the name of a source table, whose
+    columns must then stand in the header in this order; a value that doesn't
+    fit its type is an error.  Without it types are inferred, which costs an
+    extra pass over the files.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    schema = SCHEMAS.get(name) if name else None
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    # Empty fields without quotes are read as ``nullValue``, which no quoted text may equal.
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0null\0")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(SCHEMAS[schema] if isinstance(schema, str) else schema).csv(path)

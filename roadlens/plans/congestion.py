@@ -15,11 +15,13 @@ from roadlens.functions import labels as L
 from roadlens.functions import temporal as T
 from roadlens.operators.nearest import candidate_pairs, nearest_point
 from roadlens.operators import standardise as ST
+from roadlens.operators.ingest import placed_counts
 from roadlens.plans import inputs
+from roadlens.plans.counts import VALIDATED_CTES, upsert_count_revisions
 from roadlens.sources.sinks import write_csv, write_table
 from roadlens.sources.tables import read_csv_table
 from roadlens.plans.standard_sql import (
-    STD_COUNTS, STD_ERA5, haversine_sql, level_sql, weather_summary_sql, with_ctes,
+    STD_COUNTS, STD_ERA5, haversine_sql, level_sql, round_hour_sql, weather_summary_sql, with_ctes,
 )
 
 MAX_KM = 2.0
@@ -82,6 +84,11 @@ def congestion_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_congestion_dataset(inputs.counts(spark, data_dir), inputs.era5(spark, data_dir))
 
 
+def current_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled congestion rows of the current version of every count."""
+    return build_congestion_dataset(placed_counts(upsert_count_revisions(spark, data_dir)), inputs.era5(spark, data_dir))
+
+
 def write_congestion_dataset(df: DataFrame, path: str) -> None:
     """Write the labelled table sorted by timestamp, replacing earlier output.
 
@@ -190,8 +197,7 @@ def grid_point_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # pairing each count with every weather row of its hour before the distance
 # filter, so it also checks the cell pruning.
 
-_NEAREST_CTES = with_ctes(
-    STD_COUNTS,
+_NEAREST = (
     STD_ERA5,
     """w AS (SELECT DISTINCT grid_id, timestamp, lat, lon, temp_c, wind_speed FROM std_era5
              WHERE timestamp IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)""",
@@ -207,8 +213,9 @@ _NEAREST_CTES = with_ctes(
                 FROM p WHERE distance_km <= 2.0)""",
     """best AS (SELECT * FROM near, range(copies) WHERE rn = 1)""",
 )
+_NEAREST_CTES = with_ctes(STD_COUNTS, *_NEAREST)
 
-CONGESTION_DATASET_SQL = _NEAREST_CTES + f"""
+_LABELLED = f"""
 SELECT timestamp, location_name, lat, lon, temp_c, wind_speed, total_traffic_volume,
        {level_sql('total_traffic_volume')} AS congestion_level,
        CAST(hour(timestamp) AS INTEGER) AS hour, dayname(timestamp) AS day_of_week,
@@ -216,6 +223,16 @@ SELECT timestamp, location_name, lat, lon, temp_c, wind_speed, total_traffic_vol
 FROM best WHERE total_traffic_volume > 0
 """
 
+CONGESTION_DATASET_SQL = _NEAREST_CTES + _LABELLED
+
+# The same for the current version of every count.
+CURRENT_CONGESTION_SQL = ",\n".join([
+    VALIDATED_CTES,
+    f"""std_counts AS (SELECT count_id, {round_hour_sql('(CAST(count_day AS TIMESTAMP) + to_minutes(start_minute))')} AS timestamp,
+                           location_name, latitude AS lat, longitude AS lon, total_traffic_volume FROM current)""",
+    *_NEAREST,
+]) + _LABELLED
+
 NEAREST_WEATHER_POINT_SQL = _NEAREST_CTES + """
 SELECT count_id, timestamp, grid_id, distance_km, CAST(candidates AS BIGINT) AS candidates FROM best
 """

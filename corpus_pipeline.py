@@ -6,6 +6,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadlens.llm import language, line_dedup, packing, quality_rules, similar_sets, tables
@@ -46,17 +47,34 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return left.withColumn("n_chars", length).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``row`` with a ``number`` of its own that stays the same whenever it is read.
+
+    Rows of stored tables are numbered by their file and place in it.  Others
+    are stored first, as their numbers would change if they were made again.
+    """
+    row = F.struct(*docs.columns).alias("row")
+    try:
+        placed = docs.select(row, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return tables.keep(docs.select(row, F.monotonically_increasing_id().alias("number")), "numbered")
+    files = sorted(r.file for r in placed.select("file").distinct().collect())
+    starts = docs.sparkSession.createDataFrame([(file, i << 40) for i, file in enumerate(files)], "file string, start long")
+    # One row for each file.
+    return placed.join(F.broadcast(starts), "file").select("row", (F.col("start") + F.col("place")).alias("number"))
+
+
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: one with the least id, or any if none has an id.
 
-    Rows are told apart by a number of their own, as ids can repeat or be
-    missing.  The numbers hold only once they are stored.
+    Rows are told apart by a number of their own, as ids can repeat or be missing.
     """
-    rows = tables.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = tables.keep(similar_sets.similar_groups(rows, doc_id="_row").select("_row", "component_id"), "groups")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    stay = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_first")).select("_first._row")
-    return rows.join(groups.join(stay, "_row", "left_anti"), "_row", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = similar_sets.similar_groups(rows.select("number", "row.text"), doc_id="number")
+    groups = tables.keep(found.select("number", "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")
+    stay = rows.select("number", "row.doc_id").join(groups, "number").groupBy("component_id").agg(first).select("first.number")
+    return rows.join(groups.join(stay, "number", "left_anti"), "number", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

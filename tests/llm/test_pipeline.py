@@ -1,14 +1,21 @@
 """Stages of the corpus pipeline on rows made up for these tests."""
 
+import pytest
+
 import corpus_pipeline
 
 
-def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark, tmp_path, stored):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three"))
     rows = [(5, one), (5, one), (None, one), (3, one), (None, two), (None, two), (5, three), (8, None), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    docs = spark.createDataFrame([(*r, 7, "x") for r in rows], "doc_id long, text string, number int, row string").repartition(3)
+    if stored:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
     found = [tuple(r) for r in corpus_pipeline.one_of_similar(spark, docs, "").collect()]
-    assert sorted(found, key=str) == sorted([(3, one), (None, two), (5, three), (8, None), (None, None)], key=str)
+    want = [(3, one), (None, two), (5, three), (8, None), (None, None)]
+    assert sorted(found, key=str) == sorted([(*r, 7, "x") for r in want], key=str)
 
 
 def test_texts_stay_when_no_language_is_known(spark):

@@ -17,13 +17,15 @@ SKETCH_BITS = 12
 #: Estimates this share away from the threshold are taken as they are: six standard errors.
 SURE = 0.1
 
+SPACES = " \t\r\x0b\x0c"
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row for each line that isn't blank: its document, site, place and two hashes."""
-    line = F.trim("_line")
+    line = F.btrim("_line", F.lit(SPACES))
     return (
         docs.select("_id", "_text_hash", "_site", F.posexplode(F.split("_text", "\n")).alias("_place", "_line"))
-        .where(F.col("_line").rlike(r"\S"))
+        .where(line != "")
         .select("_id", "_text_hash", "_site", "_place",
                 F.xxhash64(F.lit(0), line).alias("_one"), F.xxhash64(F.lit(1), line).alias("_two"))
     )
@@ -42,12 +44,14 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return places.join(decided.select(*line, "_first"), line)
 
 
+@tables.working_columns("_id", "_text_hash", "_gone", "_split", "_left")
 def remove_shared_lines(df: DataFrame, min_sites: int = 10, keep_first: bool = True,
                         doc_id: str = "doc_id", text: str = "text", site: str | Column = "source",
                         removed: str = "n_removed_lines") -> DataFrame:
     """``df`` without the lines that stand on ``min_sites`` sites or more; ``removed`` counts them.
 
-    Lines are compared without white space at their ends, and blank ones stay.
+    Lines are compared without spaces, tabs and carriage returns at their ends,
+    and blank ones stay.
     Short lines count like long ones, as menu entries are short.  With ``keep_first`` the line stays at its
     first place (in the order of ``doc_id``), so no wording leaves the corpus
     and one copy of a document that many sites carry keeps its text.  Order

@@ -34,7 +34,7 @@ def pieces(df: DataFrame, capacity: int, key: str = "doc_id", ids: str = "ids")
     """
     cut = F.expr(f"""transform(
         filter(sequence(0L, CAST(length(`{ids}`) AS LONG) DIV {4 * capacity}), i -> i * {4 * capacity} < length(`{ids}`)),
-        i -> struct(i AS piece, i * {capacity} AS start,
+        i -> struct(CAST(i AS INT) AS piece, i * {capacity} AS start,
                     least({capacity}L, CAST(length(`{ids}`) AS LONG) DIV 4 - i * {capacity}) AS length,
                     crc32(substring(`{ids}`, CAST(i * {4 * capacity} + 1 AS INT), {4 * capacity})) AS ids_crc32))""")
     return df.select(key, F.explode(cut).alias("_piece")).select(key, "_piece.*")
@@ -79,6 +79,7 @@ def match_gaps(documents: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(runs, np.int64).reshape(-1, 4)
 
 
+@tables.working_columns("_length", "_part")
 def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is from 1 to ``capacity``.
 

@@ -42,6 +42,7 @@ def mask(rules: list[str]) -> int:
     return sum(1 << list(RULES).index(rule) for rule in rules)
 
 
+@tables.working_columns("_words", "_lines", "_windows", "_repeats", "_sorted", "_same", "_found")
 def measure(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the measurements that the rules need; a null text has none of anything.
 

@@ -46,15 +46,23 @@ def put_in_order(linked: DataFrame) -> DataFrame:
     """Add ``step``: sorted by turn and step, every call follows those whose results it uses.
 
     Calls of one turn that use each other's results form layers: a call's step
-    is one more than the greatest step of those it uses.  Only calls of the
-    same turn matter for it, as earlier turns come first anyway.  Calls that
-    wait for each other in a circle get no step.
+    is one more than the greatest step of those it uses.  Results of earlier
+    turns are there anyway.  Calls that wait for each other in a circle, or for
+    such calls, get no step.  ``uses_later`` and ``uses_unknown`` mark calls
+    that no order can satisfy: they name the result of a later turn, or of a
+    call that the conversation doesn't have.  A call without a turn counts as
+    earlier than all others.
     """
-    calls = linked.where("tool IS NOT NULL").select(*KEY, "turn", F.explode(F.array_distinct(
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 63)))
+    calls = linked.where("tool IS NOT NULL").select(*KEY, turn.alias("turn"), F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(USES), F.lit(1)))).alias("used"))
-    place = linked.where("tool IS NOT NULL").select("conv_id", F.col("call_id").alias("used"), "turn")
-    waits = tables.keep(calls.join(place, ["conv_id", "used", "turn"]).select(*KEY, "used"), "waits")
-    steps, step = None, 0
+    place = linked.where("tool IS NOT NULL").select("conv_id", F.col("call_id").alias("used"), turn.alias("used_turn"))
+    uses = tables.keep(calls.join(place, ["conv_id", "used"], "left"), "uses")
+    faults = uses.where("used_turn IS NULL OR used_turn > turn").groupBy(*KEY).agg(
+        F.coalesce(F.bool_or(F.col("used_turn") > F.col("turn")), F.lit(False)).alias("uses_later"),
+        F.bool_or(F.col("used_turn").isNull()).alias("uses_unknown"))
+    waits = uses.where("used_turn = turn").select(*KEY, "used")
+    steps, step = waits.select(*KEY, F.lit(0).alias("step")).limit(0), 0
     while not waits.isEmpty():
         waiting = waits.select(*KEY).distinct()
         # What is used but doesn't wait itself is done in this step; who waits for nothing else follows.
@@ -62,15 +70,15 @@ def put_in_order(linked: DataFrame) -> DataFrame:
         ready = waiting.join(left.select(*KEY).distinct(), KEY, "left_anti").withColumn("step", F.lit(step + 1))
         ready = tables.keep(ready, "steps")
         if ready.isEmpty():
-            steps = waiting.withColumn("step", F.lit(None).cast("int")) if steps is None else steps.union(
-                waiting.withColumn("step", F.lit(None).cast("int")))
+            steps = steps.union(waiting.withColumn("step", F.lit(None).cast("int")))
             break
-        steps = ready if steps is None else steps.union(ready)
-        waits, step = left, step + 1
-    if steps is None:
-        return linked.withColumn("step", F.lit(0))
-    later = steps.withColumn("_later", F.lit(True))
-    return linked.join(later, KEY, "left").withColumn("step", F.when(F.col("_later"), F.col("step")).otherwise(0)).drop("_later")
+        steps, waits, step = steps.union(ready), left, step + 1
+    found = steps.withColumn("_waits", F.lit(True)).join(faults, KEY, "full")
+    return linked.join(found, KEY, "left").withColumns({
+        "step": F.when(F.col("_waits"), F.col("step")).otherwise(0),
+        "uses_later": F.coalesce("uses_later", F.lit(False)),
+        "uses_unknown": F.coalesce("uses_unknown", F.lit(False)),
+    }).drop("_waits")
 
 
 def validate(linked: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -106,7 +114,9 @@ def validate(linked: DataFrame, schemas: DataFrame) -> DataFrame:
     more = F.array_compact(F.array(
         F.when(F.col("content").isNull() & F.col("result_turn").isNull(), "call without a result"),
         F.when(F.col("result_turn") < F.col("turn"), "result before the call"),
-        F.when(F.col("step").isNull(), "calls wait for each other")))
+        F.when(F.col("step").isNull(), "calls wait for each other"),
+        F.when(F.col("uses_later"), "uses the result of a later turn"),
+        F.when(F.col("uses_unknown"), "uses the result of an unknown call")))
     return rows.withColumn("errors", F.array_sort(F.concat(F.coalesce(errors, nothing), more))).drop(
         "_parameters", "_given", "_kinds")
 

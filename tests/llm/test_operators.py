@@ -1,8 +1,10 @@
 """The training-data operators on small rows made up for these tests, against plain Python."""
 
 import itertools
+import json
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlens.llm import (
     forced_boundaries, language, line_dedup, masked_lm, packing, quality_rules, similar_sets, token_files, token_ids,
     tool_links, vector_search, words,
@@ -140,6 +143,28 @@ def test_shared_lines_go_but_for_their_first_place(spark):
     assert all(found[i].text == f"own line number {i - 2}\n" and found[i].n_removed_lines == 2 for i in range(3, 8))
 
 
+def test_shared_lines_match_a_plain_count_of_sites(spark):
+    draw = random.Random(11)
+    choices = ["menu", "menu\t", " menu", "of\r", "of", "all rights", "", " \t", *(f"line {i}" for i in range(12))]
+    rows = [(i, "\n".join(draw.choices(choices, k=draw.randint(0, 8))), draw.choice([None, *"abcdef"])) for i in range(80)]
+    rows += rows[:3]  # repeated rows count as one document
+    sites = defaultdict(set)
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites[line.strip()] |= {site} - {None}
+    seen, want = set(), {}
+    for i, text, _ in sorted(rows[:80]):
+        stay = []
+        for line in text.split("\n"):
+            if not line.strip() or len(sites[line.strip()]) < 5 or line.strip() not in seen:
+                stay.append(line)
+            seen.add(line.strip())
+        want[i] = "\n".join(stay)
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    found = line_dedup.remove_shared_lines(df, min_sites=5).collect()
+    assert len(found) == 83 and all(r.text == want[r.doc_id] for r in found)
+
+
 def test_components_and_similar_groups_match_brute_force(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (30, 32)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(21)} | {(i, 30) for i in (30, 31, 32)}
@@ -224,3 +249,35 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert found["e"].errors == ["unknown parameter z", "wrong type of x"]
     assert found["f"].errors == ["unknown tool"] and found["g"].errors == ["arguments are not a JSON object"]
     assert found["q"].errors == ["result without a call"] and len(found) == 8
+
+
+def test_calls_follow_those_they_use_across_turns(spark):
+    draw = random.Random(12)
+    calls = [(conv, draw.randint(1, 3), f"c{i}") for conv in range(6) for i in range(12)]
+    uses = {(conv, call): draw.sample([f"c{i}" for i in range(13)], draw.choice([0, 1, 1, 2])) for conv, _, call in calls}
+    turn = {(conv, call): n for conv, n, call in calls}
+    want = {}
+    for key in turn:  # a plain topological order of each turn, made by removing what waits for nothing
+        used = [(key[0], u) for u in uses[key]]
+        want[key] = [None, any(turn.get(u, 0) > turn[key] for u in used), any(u not in turn for u in used)]
+    waiting, step = dict.fromkeys(turn), 0
+    while ready := [k for k in waiting if not any((k[0], u) in waiting and turn[k[0], u] == turn[k] for u in uses[k])]:
+        for k in ready:
+            want[k][0] = step
+            del waiting[k]
+        step += 1
+    rows = [(conv, n, call, "t", json.dumps([{"$result": u} for u in uses[conv, call]])) for conv, n, call in calls]
+    linked = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, tool string, arguments string")
+    found = {(r.conv_id, r.call_id): [r.step, r.uses_later, r.uses_unknown] for r in tool_links.put_in_order(linked).collect()}
+    assert found == want and any(v[0] is None for v in want.values()) and any(v[0] == 2 for v in want.values())
+
+
+def test_columns_named_as_working_columns_stay(spark):
+    names = ["_id", "_text_hash", "_gone", "_split", "_left", "_Length", "_part", "_words", "_lines", "_found", "_removed", "failed", "_row"]
+    rows = [(i, f"own line {i}\nshared by all", f"site{i}", 13, *range(len(names))) for i in range(12)]
+    df = spark.createDataFrame(rows, f"doc_id long, text string, source string, n_chars long, {', '.join(f'{n} int' for n in names)}")
+    for made in (line_dedup.remove_shared_lines(df), packing.pack(df, 20, length="n_chars"), quality_rules.measure(df)):
+        assert {tuple(r) for r in made.select(names).collect()} == {tuple(range(len(names)))} and made.count() == 12
+    stage = corpus_pipeline.own_lines(spark, df, "")
+    assert stage.columns == df.columns and {tuple(r) for r in stage.select(names).collect()} == {tuple(range(len(names)))}
+    assert packing.pack(df, 20, length="_part").where("offset IS NULL").count() == 0

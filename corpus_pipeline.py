@@ -41,9 +41,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many sources share; those that had nothing else go."""
-    left = line_dedup.remove_shared_lines(docs, removed="_removed")
-    left = left.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S"))
-    length = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    removed = "_" + max(docs.columns, key=len)  # longer than any other name
+    left = line_dedup.remove_shared_lines(docs, removed=removed)
+    left = left.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+    length = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return left.withColumn("n_chars", length).select(*docs.columns)
 
 

@@ -31,30 +31,40 @@ def shape(df: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"))
 
 
-def column_stats(df: DataFrame, table: str, distinct_values: bool = False) -> DataFrame:
-    """One row per column: position, type, rows, non_null (NaN is a value),
-    missing (NaN is missing) and optionally exact distinct non-null values."""
+def column_stats(df: DataFrame, table: str) -> DataFrame:
+    """One row per column: position, type, rows, non_null (NaN is a value)
+    and missing (NaN is missing)."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.col(f"`{c}`")).alias(f"nn{i}"))
         aggs.append(F.count_if(missing(df, c)).alias(f"ms{i}"))
-        if distinct_values:
-            aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"dv{i}"))
     one = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(df.columns):
-        fields = [
+    entries = [
+        F.struct(
             F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
             F.lit(df.schema[c].dataType.simpleString()).alias("column_type"),
-            F.col(f"nn{i}").alias("non_null"), F.col(f"ms{i}").alias("missing"),
-        ]
-        if distinct_values:
-            fields.append(F.col(f"dv{i}").alias("distinct_values"))
-        entries.append(F.struct(*fields))
+            F.col(f"nn{i}").alias("non_null"), F.col(f"ms{i}").alias("missing"))
+        for i, c in enumerate(df.columns)
+    ]
     return one.select(F.lit(table).alias("table_name"), "rows", F.explode(F.array(*entries)).alias("e")).select(
         "table_name", "rows", "e.*")
 
 
+def distinct_values(df: DataFrame, table: str) -> DataFrame:
+    """Exact distinct non-null values of each column.
+
+    Each column is counted by itself, from a scan of this column only.  Counted
+    together, every row would be copied once per column and each copy would be
+    as wide as the row, in the tasks' memory too.
+    """
+    return union_all([
+        df.select(F.col(f"`{c}`").alias("value")).where("value IS NOT NULL").distinct().agg(
+            F.count(F.lit(1)).alias("distinct_values")).select(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "distinct_values")
+        for c in df.columns
+    ])
+
+
 def first_rows(df: DataFrame, n: int, order: list[F.Column]) -> DataFrame:
     """The first ``n`` rows in ``order`` with ``row_no`` 1..n.
 

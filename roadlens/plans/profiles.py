@@ -22,8 +22,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.union_all([P.shape(df, n) for n, df in _sources(spark, data_dir).items()])
 
 
-def _column_stats(spark: SparkSession, data_dir: str, distinct_values: bool = False) -> DataFrame:
-    return P.union_all([P.column_stats(df, n, distinct_values) for n, df in _sources(spark, data_dir).items()])
+def _column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.union_all([P.column_stats(df, n) for n, df in _sources(spark, data_dir).items()])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,8 @@ def record_preview(spark: SparkSession, data_dir: str, max_rows: int = 10, max_c
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile of all five sources: per column type, rows, non-null,
     missing and distinct values, and each table's distinct positions."""
-    stats = _column_stats(spark, data_dir, distinct_values=True)
+    distinct = P.union_all([P.distinct_values(df, n) for n, df in _sources(spark, data_dir).items()])
+    stats = _column_stats(spark, data_dir).join(distinct, ["table_name", "column_name"])
     positions = distinct_positions(spark, data_dir).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("distinct_positions"))
     return stats.join(positions, "table_name", "left").select(

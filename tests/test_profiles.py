@@ -1,5 +1,6 @@
 import pytest
 
+from roadlens.operators import profile as P
 from roadlens.plans import profiles as PR
 from tests.conftest import assert_same_rows
 
@@ -39,3 +40,11 @@ def test_record_preview_shape(spark, small_dir):
         by_table.setdefault(r["table_name"], set()).add(r["row_no"])
         assert r["hidden"] == 0
     assert all(nos == set(range(1, 11)) for nos in by_table.values())
+
+
+def test_distinct_values_copy_no_rows(spark, small_dir):
+    odd = spark.createDataFrame([(1, float("nan"), "a"), (1, float("nan"), "A"), (2, 0.0, None), (None, -0.0, "a ")],
+                                "id long, x double, name string")
+    assert {r.column_name: r.distinct_values for r in P.distinct_values(odd, "t").collect()} == {"id": 2, "x": 2, "name": 3}
+    plan = PR.source_profile(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from roadlens.ml import models as MD
+from roadlens.ml.features import TREE_INPUTS
 from roadlens.ml.smote import oversample
 
 DEPTHS = (3, 5, 7)
@@ -36,7 +37,7 @@ def _tree_sums(model, df: DataFrame, cuts: list[int], name: str) -> DataFrame:
     out = df
     weights = list(model.treeWeights)
     for i, tree in enumerate(model.trees):
-        out = tree.copy().setFeaturesCol("features").setPredictionCol(f"{name}_t{i}").transform(out)
+        out = tree.copy().setFeaturesCol(TREE_INPUTS).setPredictionCol(f"{name}_t{i}").transform(out)
     for m in cuts:
         total = F.lit(0.0)
         for i in range(min(m, len(weights))):

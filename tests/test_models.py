@@ -124,3 +124,12 @@ def test_class_neighbours_are_the_exact_nearest(spark, region_rows):
     for a in data:
         dists = sorted(round(d2(a, b), 9) for b in data if b[0] == a[0] and b[1] != a[1])
         assert sorted(got[a[1]]) == dists[:k], a[1]
+
+
+def test_oversampled_classifier_learns_from_short_inputs(spark):
+    rows = [(i, "High" if i < 30 else "Low", 43.6 + (i < 30) / 10, f"site{i}") for i in range(45)]
+    df = spark.createDataFrame(rows, "row_id long, congestion_level string, lat double, location_name string").selectExpr(
+        "*", "-79.4D AS lon", "1D AS temp_c", "2D AS wind_speed", "8 AS hour", "'Monday' AS day_of_week", "1 AS month", "'Cold' AS weather_summary")
+    model = MD.fit_congestion_classifier(df, 2, 1, 0.5, oversample=oversample)
+    assert model.stages[-2].models[0].numFeatures == 12  # six numbers, and three categories for each of two levels
+    assert model.transform(df).where("pred_congestion != congestion_level").isEmpty()

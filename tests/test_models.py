@@ -133,3 +133,26 @@ def test_oversampled_classifier_learns_from_short_inputs(spark):
     model = MD.fit_congestion_classifier(df, 2, 1, 0.5, oversample=oversample)
     assert model.stages[-2].models[0].numFeatures == 12  # six numbers, and three categories for each of two levels
     assert model.transform(df).where("pred_congestion != congestion_level").isEmpty()
+
+
+def test_rows_that_differ_in_two_categories_are_ruled_out_by_their_numbers():
+    import numpy as np
+
+    from roadlens.ml.neighbours import box_distance
+
+    # One number and three categories.  The boxes hold every category; the second also has rows without the last one.
+    row, low, high = np.array([[0.0, 5, 5, 5]]), np.array([[1.0, 1, 1, 1], [1.0, 1, 1, 0]]), np.array([[2.0, 9, 9, 9]] * 2)
+    assert box_distance(row, row, low, high, 1).tolist() == [1, 1]
+    assert box_distance(row, row, low, high, 1, differing=2).tolist() == [5, 4]
+
+
+def test_points_between_long_and_short_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from roadlens.ml.smote import _between
+
+    pairs = [(Vectors.sparse(7, {1: 2.0, 4: 1.0}), Vectors.sparse(7, {1: 4.0, 6: 1.0}), 0.25),
+             (Vectors.sparse(7, {}), Vectors.sparse(7, {}), 0.5),
+             (Vectors.dense([1.0, 0.0, 3.0]), Vectors.sparse(3, {1: 2.0}), 0.5)]
+    got = [r.features for r in _between(spark.createDataFrame(pairs, ["x", "y", "u"]), "x", "y", "u").collect()]
+    assert got == [[0, 2.5, 0, 0, 0.75, 0, 0.25], [0.0] * 7, [0.5, 1.0, 1.5]]

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.nearest import candidate_pairs, nearest_point
 from roadlens.plans import congestion as C
+from roadlens.plans import inputs
 from tests.conftest import assert_same_rows
 
 
@@ -67,3 +68,9 @@ def test_duplicate_counts_give_duplicate_rows(spark):
     rows = nearest_point(probes, points, "grid_id", []).collect()
     assert sorted(r["id"] for r in rows) == [1, 1, 1, 2]
     assert all(r["grid_id"] == 1 and r["candidates"] == 2 for r in rows)
+
+
+def test_filters_do_not_parse_again(spark, small_dir):
+    plan = C.weather_points(inputs.era5(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert "RLIKE" in plan and filters and not any("RLIKE" in line for line in filters)

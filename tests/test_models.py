@@ -156,3 +156,16 @@ def test_points_between_long_and_short_vectors(spark):
              (Vectors.dense([1.0, 0.0, 3.0]), Vectors.sparse(3, {1: 2.0}), 0.5)]
     got = [r.features for r in _between(spark.createDataFrame(pairs, ["x", "y", "u"]), "x", "y", "u").collect()]
     assert got == [[0, 2.5, 0, 0, 0.75, 0, 0.25], [0.0] * 7, [0.5, 1.0, 1.5]]
+
+
+def test_response_grid_is_dealt_to_all_cores(spark, split, small_dir, monkeypatch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    monkeypatch.setattr(MO, "_split", lambda *_: split)
+    monkeypatch.setattr(MD, "fit_volume_regressor", lambda *_, **__: PipelineModel(
+        [SQLTransformer(statement="SELECT *, hour * 1D AS pred_volume FROM __THIS__")]))
+    surface = MO.volume_response_surface(spark, small_dir, min_rows=1)
+    sites = split.where("location_name IS NOT NULL").select("location_name").distinct().count()
+    assert surface.count() == sites * 24 * 7 * 5
+    assert surface.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
